@@ -60,15 +60,17 @@ def with_blocks(df: DataFrame, order_col: str, plan: BlockPlan) -> DataFrame:
 
 
 def dense_index(df: DataFrame, order_col: str, out_col: str = "idx",
-                block_rows: int = DEFAULT_BLOCK_ROWS, plan: BlockPlan | None = None) -> DataFrame:
-    """Number rows 0, 1, 2, ... by a unique order column, in parallel.
+                block_rows: int = DEFAULT_BLOCK_ROWS, plan: BlockPlan | None = None,
+                tie_cols: list[str] | None = None) -> DataFrame:
+    """Number rows 0, 1, 2, ... by an integer order column (ties broken by ``tie_cols``), in parallel.
 
     Row numbers are local to each block; block sizes go into a table of one row per
     block whose running sum gives each block's offset.
     """
     plan = plan or plan_blocks(df, order_col, block_rows)
     pre = with_blocks(df, order_col, plan)
-    local = pre.withColumn("_loc", F.row_number().over(Window.partitionBy(_BLK).orderBy(order_col)))
+    local = pre.withColumn("_loc", F.row_number().over(
+        Window.partitionBy(_BLK).orderBy(order_col, *(tie_cols or []))))
     sizes = local.groupBy(_BLK).agg(F.max("_loc").alias("_n"))
     offsets = sizes.select(_BLK, F.coalesce(F.sum("_n").over(
         Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
@@ -83,15 +85,18 @@ def running_count(df: DataFrame, keys: list[str], order_cols: list[str], out_col
     """Per key, the number of rows at or before each row in order (keys must be non-null).
 
     ``block_col`` is the integer column the blocks are cut on (default: the first order
-    column). With ``distinct_order`` rows sharing an order value count once (repeated
-    deliveries) and get the same count.
+    column). With ``distinct_order`` rows sharing an order value are one row (repeated
+    deliveries): they count once and only the first copy is returned.
     """
     block_col = block_col or order_cols[0]
     plan = plan or plan_blocks(df, block_col, block_rows)
     pre = with_blocks(df, block_col, plan)
     w = Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
-    rank = F.dense_rank() if distinct_order else F.row_number()
-    local = pre.withColumn("_loc", rank.over(w).cast("long"))
+    if distinct_order:
+        last = order_cols[-1]
+        pre = (pre.withColumn("_prev", F.lag(last).over(w))
+                  .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(last))).drop("_prev"))
+    local = pre.withColumn("_loc", F.row_number().over(w).cast("long"))
     totals = local.groupBy(*keys, _BLK).agg(F.max("_loc").alias("_tot"))
     carry = totals.select(*keys, _BLK, F.coalesce(F.sum("_tot").over(
         Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)),

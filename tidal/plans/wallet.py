@@ -132,3 +132,80 @@ def wallet_margin_fold_by_user(spark: SparkSession, folder: str, rates: Rates =
     kept = cl.wallet_recharges(coin_lines(spark, folder), {"user_id": cl.user_id_of})
     folded = fold_by_key(kept.select("user_id", "line_id", "balance"), "user_id", "line_id", "balance", rates)
     return folded.select("user_id", F.col("rows").alias("recharge_rows"), "fold")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the same results over a view ``coin_log_lines``; tests run
+# them with DuckDB and compare.
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+KEPT_RECHARGES_SQL = f"""
+WITH trimmed AS (
+  SELECT line_id, line, trim(line, {_WS}) AS t FROM coin_log_lines
+), objects AS (
+  SELECT line_id, line, t::JSON AS j FROM trimmed WHERE json_valid(t) AND json_type(t::JSON) = 'OBJECT'
+), passing AS (
+  SELECT line_id, line, j,
+         json_type(j, '$.data.balance') AS bt, j->>'$.data.balance' AS bs
+  FROM objects
+  WHERE json_type(j, '$.table') = 'VARCHAR' AND j->>'$.table' = 'user_coin_wallet_log'
+    AND json_type(j, '$.data') = 'OBJECT'
+    AND json_type(j, '$.data.change_type') = 'VARCHAR' AND j->>'$.data.change_type' = 'coin_recharge'
+), kept AS (
+  SELECT line_id, line, j,
+         CASE WHEN bt IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN bs::DOUBLE
+              WHEN bt = 'VARCHAR' AND regexp_full_match(bs, '[ \\t\\n\\r\\f\\v]*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)[ \\t\\n\\r\\f\\v]*')
+              THEN trim(bs, {_WS})::DOUBLE END AS balance
+  FROM passing
+)
+"""
+
+_MARGIN = "(((((b / 0.9) / 100) - ((b / 0.9) / 100) * 0.3 * 0.3) - (((b / 0.9) / 100) - ((b / 0.9) / 100) * 0.3 * 0.3) * 0.95) - ((b / 0.9) / 100) * 0.3 * (1 - 0.3))"
+
+
+def _margin_of(name: str) -> str:
+    return _MARGIN.replace("b", name)
+
+
+WALLET_RECHARGE_FILTER_SQL = KEPT_RECHARGES_SQL + "SELECT line_id, line, balance FROM kept WHERE balance IS NOT NULL"
+
+RECHARGE_MARGIN_SQL = KEPT_RECHARGES_SQL + (
+    f"SELECT line_id, balance, {_margin_of('balance')} AS margin FROM kept WHERE balance IS NOT NULL")
+
+WALLET_MARGIN_TOTAL_SQL = KEPT_RECHARGES_SQL + """
+SELECT count(*) AS recharge_rows, sum(balance) AS balance_total, sum(balance) * (-329.0 / 180000.0) AS margin_total
+FROM kept WHERE balance IS NOT NULL"""
+
+WALLET_MARGIN_BY_USER_SQL = KEPT_RECHARGES_SQL + """
+SELECT CASE WHEN json_type(j, '$.data.user_id') = 'VARCHAR' THEN j->>'$.data.user_id' END AS user_id,
+       count(*) AS recharge_rows, sum(balance) AS balance_total,
+       sum(balance) * (-329.0 / 180000.0) AS margin_total
+FROM kept WHERE balance IS NOT NULL GROUP BY 1"""
+
+WALLET_MARGIN_HOURLY_SQL = KEPT_RECHARGES_SQL + """
+SELECT CASE WHEN json_type(j, '$.data.create_time') = 'VARCHAR'
+             AND regexp_full_match(j->>'$.data.create_time', '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN substr(j->>'$.data.create_time', 1, 13) END AS hour,
+       count(*) AS recharge_rows, sum(balance) AS balance_total,
+       sum(balance) * (-329.0 / 180000.0) AS margin_total
+FROM kept WHERE balance IS NOT NULL GROUP BY 1"""
+
+_FOLD = f"list_reduce(xs, lambda a, x: {_margin_of('a')} + {_margin_of('x')})"
+
+WALLET_MARGIN_FOLD_SQL = KEPT_RECHARGES_SQL + f"""
+, traced AS (
+  SELECT line_id, balance, list(balance) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs
+  FROM kept WHERE balance IS NOT NULL
+)
+SELECT line_id, balance, {_FOLD} AS fold FROM traced"""
+
+WALLET_MARGIN_FOLD_FINAL_SQL = KEPT_RECHARGES_SQL + f"""
+, agg AS (SELECT count(*) AS kept_rows, max(line_id) AS last_line_id, list(balance ORDER BY line_id) AS xs
+          FROM kept WHERE balance IS NOT NULL)
+SELECT kept_rows, last_line_id, {_FOLD} AS fold FROM agg WHERE kept_rows > 0"""
+
+WALLET_MARGIN_FOLD_BY_USER_SQL = KEPT_RECHARGES_SQL + f"""
+, agg AS (SELECT CASE WHEN json_type(j, '$.data.user_id') = 'VARCHAR' THEN j->>'$.data.user_id' END AS user_id,
+                 count(*) AS recharge_rows, list(balance ORDER BY line_id) AS xs
+          FROM kept WHERE balance IS NOT NULL GROUP BY 1)
+SELECT user_id, recharge_rows, {_FOLD} AS fold FROM agg"""

@@ -1,0 +1,79 @@
+"""Rolling part files: UTF-8 lines packed into files of at most ``size_limit`` bytes.
+
+Each task packs its partition's lines greedily, in order, into part files (a file
+exceeds the limit only when it holds a single longer line). A file is written under
+a hidden name (leading dot, which file readers skip) and renamed when complete, so
+readers never see a half-written file. Each file is open only while its own bytes
+are written; in a stream, every micro-batch (trigger interval at most the time
+limit) writes its own files, so no file stays open longer than the time limit.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MIB = 1 << 20
+
+
+def _filesystem(path: str):
+    import pyarrow.fs as pafs
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def _packer(path: str, size_limit: int, prefix: str, suffix: str, tag: str):
+    def pack(batches):
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        fs, base = _filesystem(path)
+        fs.create_dir(base, recursive=True)
+        written, buf, used, seq = [], [], 0, 0
+
+        def flush():
+            nonlocal buf, used, seq
+            if not buf:
+                return
+            name = f"{prefix}{tag}-{pid:05d}-{seq:05d}{suffix}"
+            hidden = posixpath.join(base, f".{name}.inprogress")
+            with fs.open_output_stream(hidden) as out:
+                out.write(b"".join(buf))
+            fs.move(hidden, posixpath.join(base, name))
+            written.append((name, len(buf)))
+            buf, used, seq = [], 0, seq + 1
+
+        for pdf in batches:
+            for value in pdf["value"].tolist():
+                line = value.encode("utf-8") + b"\n"
+                if buf and used + len(line) > size_limit:
+                    flush()
+                buf.append(line)
+                used += len(line)
+        flush()
+        if written:
+            yield pd.DataFrame(written, columns=["file", "lines"])
+    return pack
+
+
+def write_rolling(df: DataFrame, path: str, size_limit: int = MIB, prefix: str = "part-", suffix: str = ".log",
+                  tag: str = "0", value_col: str = "value") -> DataFrame:
+    """Write ``value_col`` lines as rolling part files under ``path``; returns (file, lines) per file.
+
+    ``tag`` makes names unique per write (e.g. the micro-batch id in a stream).
+    The returned frame is already computed (written to ``path/_manifest-<tag>``).
+    """
+    lines = df.select(F.col(value_col).alias("value"))
+    manifest = lines.mapInPandas(_packer(path, size_limit, prefix, suffix, tag), "file string, lines long")
+    manifest_path = f"{path.rstrip('/')}/_manifest-{tag}"
+    manifest.write.mode("overwrite").parquet(manifest_path)
+    return df.sparkSession.read.parquet(manifest_path)
+
+
+def read_rolled(spark: SparkSession, path: str, suffix: str = ".log") -> DataFrame:
+    """Lines back from the part files, with the file name each came from."""
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", f"*{suffix}").text(path)
+    return lines.select("value", F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"))
