@@ -12,6 +12,8 @@ from tidal.schemas import TABLES
 
 
 def _norm(value, digits: int):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -24,8 +26,6 @@ def _norm(value, digits: int):
         return bytes(value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     return value
 
 

@@ -8,7 +8,6 @@ only when the session has none, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,10 +52,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return jdir.get() if jdir.isDefined() else root
 
 
+def local_or_uri(path: str) -> str:
+    """``file:`` URIs as plain local paths; other URIs (hdfs://, s3a://, ...) unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
+    root = local_or_uri(checkpoint_root(spark))
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    make_dirs(spark, path)
     return path

@@ -20,8 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = 1) -> DataFrame:
-    """Read a folder of parquet instalments of table ``name`` as a stream, oldest file first."""
+def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read a folder of parquet instalments of table ``name`` as a stream, oldest file first.
+
+    ``max_files`` caps the files per micro-batch (default: all files present).
+    """
     reader = spark.readStream.schema(TABLES[name]).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))

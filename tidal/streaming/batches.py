@@ -43,13 +43,28 @@ class BatchTable:
                 raise
             return None
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the batch folders written so far (listed through Hadoop's FileSystem API)."""
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        ids = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch=") and name[6:].isdigit():
+                ids.append(int(name[6:]))
+        return sorted(ids)
+
     def latest_before(self, spark: SparkSession, schema, batch_id: int) -> DataFrame | None:
         """The newest batch folder with an id below ``batch_id`` (state carried between batches)."""
-        for previous in range(batch_id - 1, -1, -1):
-            found = self.read_batch(spark, schema, previous)
-            if found is not None:
-                return found
-        return None
+        earlier = [i for i in self.batch_ids(spark) if i < batch_id]
+        return self.read_batch(spark, schema, earlier[-1]) if earlier else None
+
+    def latest(self, spark: SparkSession, schema) -> DataFrame | None:
+        ids = self.batch_ids(spark)
+        return self.read_batch(spark, schema, ids[-1]) if ids else None
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
