@@ -72,11 +72,26 @@ def numeric_balance(v: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``v`` (the parsed VARIANT, NULL if not valid JSON) and ``accepted`` (is one JSON object)."""
+    """Add ``v`` (the parsed VARIANT, NULL if not valid JSON) and ``accepted`` (is one JSON object).
+
+    Valid JSON whose text starts with ``{`` is an object, so no schema walk is needed.
+    """
     trimmed = F.regexp_replace(F.col(line_col), _TRIM, "")
     parsed = lines.withColumn("v", F.try_parse_json(trimmed))
-    kind = F.schema_of_variant(F.col("v"))
-    return parsed.withColumn("accepted", F.coalesce(kind.startswith("OBJECT"), F.lit(False)))
+    is_object = F.col("v").isNotNull() & F.ltrim(F.col(line_col)).startswith("{")
+    return parsed.withColumn("accepted", F.coalesce(is_object, F.lit(False)))
+
+
+def keep_rows(df: DataFrame, flag: Column) -> DataFrame:
+    """Rows where ``flag`` is true, without re-evaluating the columns ``flag`` depends on.
+
+    A plain filter would be pushed below the projection that parses each line and
+    repeat the parse inside the predicate; a one-element array filtered and inlined
+    keeps the parsed value computed once per line.
+    """
+    flagged = df.withColumn("_keep", F.coalesce(flag, F.lit(False)))
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return flagged.select(F.inline(F.filter(F.array(row), lambda _: F.col("_keep"))))
 
 
 def reject_reason(line_col: str = "line") -> Column:
@@ -96,7 +111,7 @@ def change_records(parsed: DataFrame) -> DataFrame:
     f1 = {k: typed_field(v, t, k) for k, t in ENVELOPE_ROW_IMAGE.items()}
     f2 = {k: typed_field(v, t, k) for k, t in ENVELOPE_BINLOG.items()}
     data = {k: typed_field(v, t, "data", k) for k, t in DATA_FIELDS.items()}
-    return parsed.where("accepted").select(
+    return keep_rows(parsed, F.col("accepted")).select(
         "line_id",
         F.when(binlog, 2).otherwise(1).cast("int").alias("envelope"),
         F.when(binlog, f2["database"]).otherwise(f1["dataBase"]).alias("database"),
@@ -136,7 +151,8 @@ def wallet_recharges(lines: DataFrame, extra: dict[str, Column] | None = None) -
     cols = [F.col("line_id"), F.col("line"), F.col("balance")]
     for name, fn in (extra or {}).items():
         cols.append(fn(F.col("v")).alias(name))
-    return flagged.where(F.col("recharge") & F.col("balance").isNotNull()).select(*cols)
+    return keep_rows(flagged.select(*cols, "recharge"), F.col("recharge") & F.col("balance").isNotNull()) \
+        .drop("recharge")
 
 
 def user_id_of(v: Column) -> Column:

@@ -123,19 +123,20 @@ def clicks_per_url(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_name").alias("users")))
 
 
-def running_user_counts(df: DataFrame, out_col: str = "clicks") -> DataFrame:
+def running_user_counts(df: DataFrame, out_col: str = "clicks", plan=None) -> DataFrame:
     """One row per click: click_id, user_name and that user's clicks so far (skew-safe)."""
     base = distinct_clicks(df)
-    return running_count(base, ["user_name"], ["click_id"], out_col, distinct_order=True)
+    return running_count(base, ["user_name"], ["click_id"], out_col, distinct_order=True,
+                         plan=plan or plan_blocks(base, "click_id"))
 
 
 def clicks_per_user_running(spark: SparkSession, folder: str) -> DataFrame:
     return running_user_counts(clicks(spark, folder)).select("click_id", "user_name", "clicks")
 
 
-def running_leader(counted: DataFrame) -> DataFrame:
+def running_leader(counted: DataFrame, plan=None) -> DataFrame:
     """Add leader and leader_clicks: the max of (count, click_id) over all earlier clicks."""
-    plan = plan_blocks(counted, "click_id")
+    plan = plan or plan_blocks(counted, "click_id")
     best = F.struct(F.col("user_clicks").alias("c"), F.col("click_id").alias("at"), F.col("user_name").alias("u"))
     led = prefix_max(counted, "click_id", best, "_lead", plan=plan)
     return led.select("click_id", "user_name", "user_clicks",
@@ -143,8 +144,9 @@ def running_leader(counted: DataFrame) -> DataFrame:
 
 
 def top_user_running(spark: SparkSession, folder: str) -> DataFrame:
-    counted = running_user_counts(clicks(spark, folder), "user_clicks")
-    return running_leader(counted)
+    log = clicks(spark, folder)
+    plan = plan_blocks(distinct_clicks(log), "click_id")
+    return running_leader(running_user_counts(log, "user_clicks", plan), plan)
 
 
 def leader_of(counts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidal.functions import changelog as cl
 from tidal.functions.margin import DEFAULT_RATES, Rates, margin, margin_rate_exact
 from tidal.operators.fold import fold_by_key, fold_final, fold_trace
+from tidal.session import materialize
 from tidal.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed change records and a rejects table (line_id, line, reason)."""
     parsed = cl.parse_lines(lines)
     records = cl.change_records(parsed)
-    rejects = parsed.where(~F.col("accepted")).select("line_id", "line", cl.reject_reason().alias("reason"))
+    rejects = cl.keep_rows(parsed, ~F.col("accepted")).select("line_id", "line", cl.reject_reason().alias("reason"))
     return records, rejects
 
 
@@ -55,7 +56,7 @@ def write_ingest(spark: SparkSession, folder: str, records_path: str, rejects_pa
     lines = coin_lines(spark, folder)
     parsed = cl.parse_lines(lines).select("line_id", "line", "v", "accepted")
     records = cl.change_records(parsed)
-    rejects = parsed.where(~F.col("accepted")).select("line_id", "line", cl.reject_reason().alias("reason"))
+    rejects = cl.keep_rows(parsed, ~F.col("accepted")).select("line_id", "line", cl.reject_reason().alias("reason"))
     records.write.mode("overwrite").parquet(records_path)
     rejects.write.mode("overwrite").parquet(rejects_path)
 
@@ -64,10 +65,10 @@ def write_ingest(spark: SparkSession, folder: str, records_path: str, rejects_pa
 
 def recharge_filter(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Kept recharges (line_id, line, balance) and passing lines without a numeric balance."""
-    flagged = cl.wallet_recharge_flag(cl.parse_lines(lines))
-    kept = flagged.where(F.col("recharge") & F.col("balance").isNotNull()).select("line_id", "line", "balance")
-    rejects = (flagged.where(F.col("recharge") & F.col("balance").isNull())
-                      .select("line_id", "line", F.lit("balance is not numeric").alias("reason")))
+    flagged = cl.wallet_recharge_flag(cl.parse_lines(lines)).select("line_id", "line", "balance", "recharge")
+    kept = cl.keep_rows(flagged, F.col("recharge") & F.col("balance").isNotNull()).select("line_id", "line", "balance")
+    rejects = (cl.keep_rows(flagged, F.col("recharge") & F.col("balance").isNull())
+                 .select("line_id", "line", F.lit("balance is not numeric").alias("reason")))
     return kept, rejects
 
 
@@ -110,7 +111,7 @@ def wallet_margin_hourly(spark: SparkSession, folder: str, rates: Rates = DEFAUL
 
 def wallet_margin_fold(spark: SparkSession, folder: str, rates: Rates = DEFAULT_RATES) -> DataFrame:
     """Per kept recharge in line order: line_id, balance and the fold after it."""
-    kept = cl.wallet_recharges(coin_lines(spark, folder)).select("line_id", "balance")
+    kept = materialize(cl.wallet_recharges(coin_lines(spark, folder)).select("line_id", "balance"))
     return fold_trace(kept, "line_id", "balance", "fold", rates)
 
 
@@ -124,12 +125,12 @@ def run_margin_fold(spark: SparkSession, folder: str, recharges_path: str, folds
 
 
 def wallet_margin_fold_final(spark: SparkSession, folder: str, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    kept = cl.wallet_recharges(coin_lines(spark, folder)).select("line_id", "balance")
+    kept = materialize(cl.wallet_recharges(coin_lines(spark, folder)).select("line_id", "balance"))
     return fold_final(kept, "line_id", "balance", rates)
 
 
 def wallet_margin_fold_by_user(spark: SparkSession, folder: str, rates: Rates = DEFAULT_RATES) -> DataFrame:
-    kept = cl.wallet_recharges(coin_lines(spark, folder), {"user_id": cl.user_id_of})
+    kept = materialize(cl.wallet_recharges(coin_lines(spark, folder), {"user_id": cl.user_id_of}))
     folded = fold_by_key(kept.select("user_id", "line_id", "balance"), "user_id", "line_id", "balance", rates)
     return folded.select("user_id", F.col("rows").alias("recharge_rows"), "fold")
 

@@ -74,3 +74,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     make_dirs(spark, path)
     return path
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used before a plan makes several passes over an expensive input (parsing), so
+    each pass reads the small materialized rows instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
