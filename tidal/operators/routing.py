@@ -25,9 +25,9 @@ def route_by_user(df: DataFrame, first: str, second: str, col: str = "user_name"
     return df.withColumn("route", route_column(F.col(col), first, second))
 
 
-def write_routes(routed: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_routes(routed: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write every route to its own ``route=<name>`` folder in a single pass over the input."""
-    routed.write.mode("overwrite").partitionBy("route").format(fmt).save(path)
+    routed.write.mode(mode).partitionBy("route").format(fmt).save(path)
 
 
 def read_routes(spark, path: str, schema) -> DataFrame:

@@ -22,9 +22,9 @@ def pair_join(spark: SparkSession, folder: str) -> DataFrame:
     return joins.pair_join(left, right)
 
 
-def run_pair_join(spark: SparkSession, folder: str, out_path: str) -> None:
+def run_pair_join(spark: SparkSession, folder: str, out_path: str, mode: str = "errorifexists") -> None:
     """The whole join job: read both sides with declared schemas, write the pairs as parquet."""
-    pair_join(spark, folder).write.mode("overwrite").parquet(out_path)
+    pair_join(spark, folder).write.mode(mode).parquet(out_path)
 
 
 def pair_join_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,11 +45,11 @@ def payment_reconcile(spark: SparkSession, folder: str, within_ms: int = TIMEOUT
 
 
 def run_reconcile(spark: SparkSession, folder: str, out_path: str, excluded_path: str,
-                  within_ms: int = TIMEOUT_MS) -> None:
+                  within_ms: int = TIMEOUT_MS, mode: str = "errorifexists") -> None:
     """The whole reconciliation job: outcomes and the count of rows left out, as parquet."""
     app, gateway = payments(spark, folder)
-    excluded_counts(app, gateway).write.mode("overwrite").parquet(excluded_path)
-    reconcile_outer(usable(app), usable(gateway), within_ms).write.mode("overwrite").parquet(out_path)
+    excluded_counts(app, gateway).write.mode(mode).parquet(excluded_path)
+    reconcile_outer(usable(app), usable(gateway), within_ms).write.mode(mode).parquet(out_path)
 
 
 def payment_reconcile_stateful(spark: SparkSession, folder: str, timeout_ms: int = TIMEOUT_MS) -> DataFrame:

@@ -33,10 +33,10 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(tokenize_lines(spark, folder).select("word"))
 
 
-def run_word_count(spark: SparkSession, text_path: str, out_path: str) -> None:
+def run_word_count(spark: SparkSession, text_path: str, out_path: str, mode: str = "errorifexists") -> None:
     """The batch job on text files: read lines, split on single spaces, count, write parquet."""
     lines = text_source.text_scan(spark, text_path).select(F.lit(0).cast("long").alias("line_id"), "value")
-    count_words(tokenize(lines).select("word")).write.mode("overwrite").parquet(out_path)
+    count_words(tokenize(lines).select("word")).write.mode(mode).parquet(out_path)
 
 
 def running_word_counts(tokens: DataFrame) -> DataFrame:

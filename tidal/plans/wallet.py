@@ -51,14 +51,15 @@ def changelog_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ingest(coin_lines(spark, folder))[1]
 
 
-def write_ingest(spark: SparkSession, folder: str, records_path: str, rejects_path: str) -> None:
+def write_ingest(spark: SparkSession, folder: str, records_path: str, rejects_path: str,
+                 mode: str = "errorifexists") -> None:
     """Run the ingest job: typed records and rejects are written as parquet in one parse."""
     lines = coin_lines(spark, folder)
     parsed = cl.parse_lines(lines).select("line_id", "line", "v", "accepted")
     records = cl.change_records(parsed)
     rejects = cl.keep_rows(parsed, ~F.col("accepted")).select("line_id", "line", cl.reject_reason().alias("reason"))
-    records.write.mode("overwrite").parquet(records_path)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    records.write.mode(mode).parquet(records_path)
+    rejects.write.mode(mode).parquet(rejects_path)
 
 
 # ---------------------------------------------------------------- recharge filter and margin
@@ -116,12 +117,12 @@ def wallet_margin_fold(spark: SparkSession, folder: str, rates: Rates = DEFAULT_
 
 
 def run_margin_fold(spark: SparkSession, folder: str, recharges_path: str, folds_path: str,
-                    rates: Rates = DEFAULT_RATES) -> None:
+                    rates: Rates = DEFAULT_RATES, mode: str = "errorifexists") -> None:
     """The whole fold job: write the kept recharge rows, then the fold after each of them."""
     kept = cl.wallet_recharges(coin_lines(spark, folder))
-    kept.write.mode("overwrite").parquet(recharges_path)
+    kept.write.mode(mode).parquet(recharges_path)
     emitted = spark.read.parquet(recharges_path).select("line_id", "balance")
-    fold_trace(emitted, "line_id", "balance", "fold", rates).write.mode("overwrite").parquet(folds_path)
+    fold_trace(emitted, "line_id", "balance", "fold", rates).write.mode(mode).parquet(folds_path)
 
 
 def wallet_margin_fold_final(spark: SparkSession, folder: str, rates: Rates = DEFAULT_RATES) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_text_lines(df: DataFrame, path: str, value_col: str = "value", mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, path: str, value_col: str = "value", mode: str = "errorifexists") -> None:
     """Write one UTF-8 line per row."""
     df.select(F.col(value_col).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_bucketed_lines(df: DataFrame, path: str, bucket_col: str = "bucket", value_col: str = "value",
-                         mode: str = "overwrite") -> None:
+                         mode: str = "errorifexists") -> None:
     """Write lines as text into one ``<bucket_col>=<value>`` folder per bucket, in one pass."""
     (df.select(F.col(value_col).alias("value"), F.col(bucket_col))
        .write.mode(mode).option("lineSep", "\n").partitionBy(bucket_col).text(path))
