@@ -39,6 +39,12 @@ def excluded_counts(app: DataFrame, gateway: DataFrame) -> DataFrame:
     return count(app, "app").unionByName(count(gateway, "gateway"))
 
 
+def payment_excluded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per side, the payment rows left out of reconciliation for a missing order_id or ts_ms."""
+    app, gateway = payments(spark, folder)
+    return excluded_counts(app, gateway)
+
+
 def payment_reconcile(spark: SparkSession, folder: str, within_ms: int = TIMEOUT_MS) -> DataFrame:
     app, gateway = payments(spark, folder)
     return reconcile_outer(usable(app), usable(gateway), within_ms)
@@ -114,3 +120,8 @@ WITH s AS (
 SELECT side, pay_id, order_id, make_timestamp(ts_ms * 1000) AS event_time, seen - 1 AS watermark_ms,
        coalesce(ts_ms <= seen - 1, false) AS late
 FROM s"""
+PAYMENT_EXCLUDED_ROWS_SQL = """
+SELECT 'app' AS side, count(*) FILTER (WHERE order_id IS NULL) AS no_order_id,
+       count(*) FILTER (WHERE ts_ms IS NULL) AS no_ts_ms FROM app_payments
+UNION ALL
+SELECT 'gateway', count(*) FILTER (WHERE order_id IS NULL), count(*) FILTER (WHERE ts_ms IS NULL) FROM gateway_payments"""

@@ -77,6 +77,11 @@ def wallet_recharge_filter(spark: SparkSession, folder: str) -> DataFrame:
     return recharge_filter(coin_lines(spark, folder))[0]
 
 
+def wallet_recharge_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallet-recharge lines set aside because their balance is missing or not numeric."""
+    return recharge_filter(coin_lines(spark, folder))[1]
+
+
 def recharge_margin(spark: SparkSession, folder: str, rates: Rates = DEFAULT_RATES) -> DataFrame:
     kept = cl.wallet_recharges(coin_lines(spark, folder))
     return kept.select("line_id", "balance", margin(F.col("balance"), rates).alias("margin"))
@@ -211,3 +216,6 @@ WALLET_MARGIN_FOLD_BY_USER_SQL = KEPT_RECHARGES_SQL + f"""
                  count(*) AS recharge_rows, list(balance ORDER BY line_id) AS xs
           FROM kept WHERE balance IS NOT NULL GROUP BY 1)
 SELECT user_id, recharge_rows, {_FOLD} AS fold FROM agg"""
+
+WALLET_RECHARGE_REJECTS_SQL = KEPT_RECHARGES_SQL + (
+    "SELECT line_id, line, 'balance is not numeric' AS reason FROM kept WHERE balance IS NULL")
