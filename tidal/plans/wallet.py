@@ -17,11 +17,11 @@ from tidal.functions import changelog as cl
 from tidal.functions.margin import DEFAULT_RATES, Rates, margin, margin_rate_exact
 from tidal.operators.fold import fold_by_key, fold_final, fold_trace
 from tidal.session import materialize
-from tidal.sources.tables import read_table
+from tidal.sources.tables import read_table, spread
 
 
 def coin_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "coin_log_lines")
+    return spread(read_table(spark, folder, "coin_log_lines"))
 
 
 def _totals(df: DataFrame, rates: Rates) -> list:

@@ -29,3 +29,14 @@ def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+
+    Small files can arrive as a single split; CPU-heavy per-row work (JSON parsing) would
+    then run in one task. Large inputs already have more splits than cores and pass
+    through unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
