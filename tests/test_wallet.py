@@ -121,3 +121,18 @@ def test_bounded_lookback_equals_serial_fold(values):
 
 def test_margin_factor_is_about_minus_329_over_180000():
     assert margin_factor() == pytest.approx(-329 / 180000, rel=1e-12)
+
+
+def test_change_record_text(spark, tmp_path):
+    # Made-up binlog-style record.
+    line = json.dumps({"database": "w", "table": "user_coin_wallet_log", "type": "insert", "ts": 5, "xid": 6,
+                       "commit": True, "data": {"user_id": "7", "balance": "30"}, "old": {}})
+    folder = write_tables(spark, tmp_path, {"coin_log_lines": [(1, line), (2, "[]")]})
+    rows = wallet.render_change_records(spark, folder).collect()
+    assert [r.text for r in rows] == ["user_coin_wallet_log{database='w', table='user_coin_wallet_log', type='insert', "
+                                      "ts=5, xid=6, commit=true, data={balance=30, user_id=7}, old={}}"]
+
+
+def test_number_lines(spark):
+    from tidal.sources.generate import number_lines
+    assert [r.value for r in number_lines(spark, 3).collect()] == ["Number:0", "Number:1", "Number:2"]

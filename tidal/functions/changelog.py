@@ -57,6 +57,11 @@ def typed_field(v: Column, type_name: str, *keys: str) -> Column:
     return F.when(ok, _get(v, type_name, *keys))
 
 
+def object_as_map(v: Column, *keys: str) -> Column:
+    """A JSON object at a path as MAP<STRING,STRING> (non-string values as their JSON text), else NULL."""
+    return F.when(_kind(v, *keys).startswith("OBJECT"), _get(v, "map<string,string>", *keys))
+
+
 def has_key(v: Column, *keys: str) -> Column:
     return F.variant_get(v, _jpath(*keys), "variant").isNotNull()
 
@@ -126,8 +131,7 @@ def change_records(parsed: DataFrame) -> DataFrame:
         data["change_type"].alias("change_type"),
         data["create_time"].alias("create_time"),
         numeric_balance(v).alias("balance"),
-        F.when(binlog & _kind(v, "old").startswith("OBJECT"),
-               _get(v, "map<string,string>", "old")).alias("old"),
+        F.when(binlog, object_as_map(v, "old")).alias("old"),
     )
 
 

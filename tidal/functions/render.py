@@ -63,3 +63,21 @@ def sensor_text(sensor_id: Column, ts: Column, vc: Column) -> Column:
     """WaterSensor{id='I', ts=T, vc=V} with plain decimal numbers."""
     return F.concat(F.lit("WaterSensor{id='"), _text_or_null(sensor_id), F.lit("', ts="),
                     _text_or_null(ts), F.lit(", vc="), _text_or_null(vc), F.lit("}"))
+
+
+def map_text(m: Column) -> Column:
+    """A string map as ``{k1=v1, k2=v2}`` with keys in sorted order; NULL stays NULL."""
+    entries = F.transform(F.array_sort(F.map_entries(m)),
+                          lambda e: F.concat(e["key"], F.lit("="), F.coalesce(e["value"], F.lit("null"))))
+    return F.when(m.isNotNull(), F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))
+
+
+def change_record_text(database: Column, table: Column, kind: Column, ts: Column, xid: Column,
+                       commit: Column, data: Column, old: Column) -> Column:
+    """user_coin_wallet_log{database='D', table='T', type='K', ts=S, xid=X, commit=B, data={..}, old={..}}."""
+    return F.concat(
+        F.lit("user_coin_wallet_log{database='"), _text_or_null(database), F.lit("', table='"), _text_or_null(table),
+        F.lit("', type='"), _text_or_null(kind), F.lit("', ts="), _text_or_null(ts), F.lit(", xid="),
+        _text_or_null(xid), F.lit(", commit="), _text_or_null(commit), F.lit(", data="),
+        F.coalesce(map_text(data), F.lit("null")), F.lit(", old="), F.coalesce(map_text(old), F.lit("null")),
+        F.lit("}"))

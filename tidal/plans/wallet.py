@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidal.functions import changelog as cl
+from tidal.functions.render import change_record_text
 from tidal.functions.margin import DEFAULT_RATES, Rates, margin, margin_rate_exact
 from tidal.operators.fold import fold_by_key, fold_final, fold_trace
 from tidal.session import materialize
@@ -62,6 +63,21 @@ def write_ingest(spark: SparkSession, folder: str, records_path: str, rejects_pa
     rejects.write.mode(mode).parquet(rejects_path)
 
 
+def render_change_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted change-log lines in the change record's text form (maps with sorted keys)."""
+    parsed = cl.keep_rows(cl.parse_lines(coin_lines(spark, folder)), F.col("accepted"))
+    v = F.col("v")
+    binlog = cl.has_key(v, "database")
+    text = change_record_text(
+        F.when(binlog, cl.typed_field(v, "string", "database")).otherwise(cl.typed_field(v, "string", "dataBase")),
+        cl.typed_field(v, "string", "table"),
+        F.when(binlog, cl.typed_field(v, "string", "type")).otherwise(cl.typed_field(v, "string", "eventType")),
+        F.when(binlog, cl.typed_field(v, "bigint", "ts")).otherwise(cl.typed_field(v, "bigint", "eventTime")),
+        cl.typed_field(v, "bigint", "xid"), cl.typed_field(v, "boolean", "commit"),
+        cl.object_as_map(v, "data"), cl.object_as_map(v, "old"))
+    return parsed.select("line_id", text.alias("text"))
+
+
 # ---------------------------------------------------------------- recharge filter and margin
 
 def recharge_filter(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -44,3 +44,15 @@ def generate_clicks(spark: SparkSession, users: DataFrame, urls: DataFrame, rows
                  .join(urls.withColumnRenamed("idx", "_r"), "_r")
                  .select("click_id", "user_name", "url",
                          (F.lit(start_ms) + F.col("click_id") * F.lit(step_ms)).cast("long").alias("ts_ms")))
+
+
+def number_lines(spark: SparkSession, count: int, partitions: int | None = None) -> DataFrame:
+    """``Number:<i>`` for i = 0..count-1, generated in parallel (column ``value``)."""
+    ids = spark.range(0, count, numPartitions=partitions or spark.sparkContext.defaultParallelism)
+    return ids.select(F.concat(F.lit("Number:"), F.col("id").cast("string")).alias("value"))
+
+
+def number_stream(spark: SparkSession, rows_per_second: int = 1000) -> DataFrame:
+    """An endless stream of ``Number:<i>`` lines at a fixed rate (the ``rate`` source)."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return rate.select(F.concat(F.lit("Number:"), F.col("value").cast("string")).alias("value"))

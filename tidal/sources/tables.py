@@ -40,3 +40,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def inline_table(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """Literal rows (scalars, tuples or records) as a table with a declared schema."""
+    return spark.createDataFrame(rows, schema)
