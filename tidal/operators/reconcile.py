@@ -57,6 +57,45 @@ def with_sessions(events: DataFrame, timeout_ms: int) -> DataFrame:
     return bucketed.join(sessions, ["order_id", "_bucket"]).drop("_bucket")
 
 
+def replay_rows(order_id, rows: list[tuple], timeout_ms: int) -> list[tuple]:
+    """Replay one order's rows ``(side, pay_id, ts_ms)`` sorted by (ts_ms, pay_id); all timers fire at the end."""
+    slots: dict[str, tuple | None] = {"app": None, "gateway": None}
+    timers: list[int] = []
+    out: list[tuple] = []
+
+    def fire(until):
+        while timers and (until is None or timers[0] < until):
+            heapq.heappop(timers)
+            if slots["app"] is not None:
+                out.append((order_id, "missing_third_party", slots["app"][0], None, slots["app"][1], None))
+                slots["app"] = None
+            if slots["gateway"] is not None:
+                out.append((order_id, "missing_app", None, slots["gateway"][0], None, slots["gateway"][1]))
+                slots["gateway"] = None
+
+    for side, pid, ts in rows:
+        fire(ts)
+        other = "gateway" if side == "app" else "app"
+        if slots[other] is not None:
+            opid, ots = slots[other]
+            out.append((order_id, "matched", pid, opid, ts, ots) if side == "app"
+                       else (order_id, "matched", opid, pid, ots, ts))
+            slots[other] = None
+        else:
+            slots[side] = (pid, ts)
+            heapq.heappush(timers, ts + timeout_ms)
+    fire(None)
+    return out
+
+
+def outcome_frame(out: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(out, columns=["order_id", "status", "app_pay_id", "gateway_pay_id",
+                                       "app_ts_ms", "third_party_ts_ms"])
+    for c in ("app_pay_id", "gateway_pay_id", "app_ts_ms", "third_party_ts_ms"):
+        frame[c] = frame[c].astype("Int64")
+    return frame
+
+
 def _replay_partitions(timeout_ms: int):
     """Replay every (order_id, session) run of a partition sorted by order_id, session, ts_ms, pay_id."""
     def replay(batches):
