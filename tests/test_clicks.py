@@ -13,15 +13,15 @@ def click(i, user, url="./home", ts=None, feed="primary"):
 
 
 def test_running_counts_and_leader_tie_rule(spark, tmp_path):
-    users = ["yxc", "dtt", "dtt", "dtt", "yxc", "dtt"]
-    rows = [click(i, u) for i, u in enumerate(users, 1)] + [click(3, "dtt")]  # a repeated delivery
+    users = ["ana", "bo", "bo", "bo", "ana", "bo"]
+    rows = [click(i, u) for i, u in enumerate(users, 1)] + [click(3, "bo")]  # a repeated delivery
     folder = write_tables(spark, tmp_path, {"click_log": rows})
     running = [(r.click_id, r.clicks) for r in clicks.clicks_per_user_running(spark, folder).orderBy("click_id").collect()]
     assert running == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 2), (6, 4)]
     lead = [(r.leader, r.leader_clicks) for r in clicks.top_user_running(spark, folder).orderBy("click_id").collect()]
-    assert lead == [("yxc", 1), ("dtt", 1), ("dtt", 2), ("dtt", 3), ("dtt", 3), ("dtt", 4)]
+    assert lead == [("ana", 1), ("bo", 1), ("bo", 2), ("bo", 3), ("bo", 3), ("bo", 4)]
     final = clicks.top_user_final(spark, folder).first()
-    assert (final.user_name, final.clicks, final.reached_at) == ("dtt", 4, 6)
+    assert (final.user_name, final.clicks, final.reached_at) == ("bo", 4, 6)
     assert [(r.click_id, r.clicks) for r in udfs.udaf_keyed_reduce(spark, folder).orderBy("click_id").collect()] \
         == running
 
@@ -43,16 +43,16 @@ def test_hot_user_running_count_is_exact(spark, tmp_path):
 
 
 def test_filters_flatmap_render_and_routes(spark, tmp_path):
-    rows = [click(1, "yxc", "./frog"), click(2, "dtt", "./prod"), click(3, "yxc", "./prod?id=1"),
-            click(4, "YXC", "./home"), click(5, None, None), click(6, "dtt", None, ts=1230)]
+    rows = [click(1, "ana", "./fav"), click(2, "bo", "./prod"), click(3, "ana", "./prod?id=1"),
+            click(4, "ANA", "./home"), click(5, None, None), click(6, "bo", None, ts=1230)]
     folder = write_tables(spark, tmp_path, {"click_log": rows})
-    assert [r.click_id for r in clicks.click_filter_user(spark, folder, "yxc").collect()] == [1, 3]
+    assert [r.click_id for r in clicks.click_filter_user(spark, folder, "ana").collect()] == [1, 3]
     assert [r.click_id for r in clicks.click_filter_keyword(spark, folder, "prod?").collect()] == [3]
-    flat = sorted(r.value for r in clicks.click_flatmap(spark, folder, "yxc", "dtt").collect())
-    assert flat == sorted(["./frog", "./prod?id=1", "Event{user='dtt', url='./prod', timestamp=1970-01-01 00:00:02.0}",
-                           "Event{user='dtt', url='null', timestamp=1970-01-01 00:00:01.23}"])
-    routes = {r.click_id: r.route for r in clicks.click_route_split(spark, folder, "yxc", "dtt").collect()}
-    assert routes == {1: "yxc", 2: "dtt", 3: "yxc", 4: "main", 5: "main", 6: "dtt"}
+    flat = sorted(r.value for r in clicks.click_flatmap(spark, folder, "ana", "bo").collect())
+    assert flat == sorted(["./fav", "./prod?id=1", "Event{user='bo', url='./prod', timestamp=1970-01-01 00:00:02.0}",
+                           "Event{user='bo', url='null', timestamp=1970-01-01 00:00:01.23}"])
+    routes = {r.click_id: r.route for r in clicks.click_route_split(spark, folder, "ana", "bo").collect()}
+    assert routes == {1: "ana", 2: "bo", 3: "ana", 4: "main", 5: "main", 6: "bo"}
     parts = clicks.click_key_partition(spark, folder, 3).collect()
     assert len(parts) == len(rows)
     by_user = {}

@@ -6,6 +6,8 @@ import os
 
 from helpers import assert_same_bag
 from tidal.plans import clicks, pairs, payments, text, wallet
+from pyspark.sql.types import StringType, StructField, StructType
+
 from tidal.schemas import CLICK_LOG
 from tidal.operators.routing import read_routes
 from tidal.sinks.files import write_text_lines
@@ -14,7 +16,8 @@ from tidal.sinks.files import write_text_lines
 def test_jobs_write_their_outputs(spark, sf0001, tmp_path):
     out = str(tmp_path)
     clicks.run_route_split(spark, sf0001, f"{out}/routes")
-    routed = read_routes(spark, f"{out}/routes", CLICK_LOG.add("route", "string"))
+    routed_schema = StructType(CLICK_LOG.fields + [StructField("route", StringType())])
+    routed = read_routes(spark, f"{out}/routes", routed_schema)
     assert {"route=kiro_vex", "route=loka_0000001", "route=main"} <= set(os.listdir(f"{out}/routes"))
     assert_same_bag(routed.collect(), clicks.click_route_split(spark, sf0001).collect())
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement agrees with DuckDB on the shared tables."""
+"""Every job with a SQL statement of its result agrees with DuckDB on the shared tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_sql_statement(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)

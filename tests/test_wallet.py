@@ -64,7 +64,7 @@ def test_balance_forms_and_rejects(spark, tmp_path):
         json.dumps({"table": "user_coin_wallet_log"}),  # wallet row without data
         "{\"table\": \"user_coin_wallet_log\", \"data\": {\"balance\": 1",  # truncated
         "", "   ", "null", "[]", "{}", "plain text",
-        " " + change_line(balance=7) + "\r",  # leading space and trailing carriage return
+        "\t " + change_line(balance=7) + "\r",  # leading tab and space, trailing carriage return
     ]
     folder = write_tables(spark, tmp_path, {"coin_log_lines": list(enumerate(lines, 1))})
     kept = {r.line_id: r.balance for r in wallet.wallet_recharge_filter(spark, folder).collect()}

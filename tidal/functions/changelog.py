@@ -83,7 +83,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     trimmed = F.regexp_replace(F.col(line_col), _TRIM, "")
     parsed = lines.withColumn("v", F.try_parse_json(trimmed))
-    is_object = F.col("v").isNotNull() & F.ltrim(F.col(line_col)).startswith("{")
+    is_object = F.col("v").isNotNull() & F.col(line_col).rlike(r"^\s*\{")
     return parsed.withColumn("accepted", F.coalesce(is_object, F.lit(False)))
 
 

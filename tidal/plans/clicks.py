@@ -161,7 +161,7 @@ def top_user_final(spark: SparkSession, folder: str) -> DataFrame:
     return leader_of(user_counts(clicks(spark, folder)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over a view ``click_log``.
 
 _EVENT_TEXT = ("'Event{user=''' || coalesce(user_name, 'null') || ''', url=''' || coalesce(url, 'null') || "

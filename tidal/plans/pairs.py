@@ -50,7 +50,7 @@ def co_map_keyed(spark: SparkSession, folder: str, partitions: int | None = None
                                 right, long_key, F.concat(F.lit("long "), long_key), partitions)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over views ``pair_left`` and ``pair_right``.
 
 PAIR_JOIN_SQL = """

@@ -93,7 +93,7 @@ def payment_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return event_time_marks(app, "app").unionByName(event_time_marks(gateway, "gateway"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over views ``app_payments`` and ``gateway_payments``.
 
 PAYMENT_RECONCILE_SQL = """

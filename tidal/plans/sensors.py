@@ -66,7 +66,7 @@ def keyed_records(lines: DataFrame, topic: str = "ws") -> tuple[DataFrame, DataF
     return records, rejects
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over a view ``sensor_lines``.
 
 SENSOR_PARSE_SQL = """

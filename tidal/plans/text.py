@@ -73,7 +73,7 @@ def print_labelled(df: DataFrame, label: str | None, text_col: str = "value", ro
     df.select(labelled(F.col(text_col), label).alias("line")).show(rows, truncate=False)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over a view ``text_lines``.
 
 TOKENIZE_LINES_SQL = """

@@ -157,7 +157,7 @@ def wallet_margin_fold_by_user(spark: SparkSession, folder: str, rates: Rates =
     return folded.select("user_id", F.col("rows").alias("recharge_rows"), "fold")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over a view ``coin_log_lines``; tests run
 # them with DuckDB and compare.
 
