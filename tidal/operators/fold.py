@@ -7,8 +7,8 @@ and the largest balance present. Each output therefore needs only its last ``dep
 balances:
 
 * per-row trace: rows get a dense index, are cut into index blocks, and each block
-  also receives the ``depth - 1`` rows before it (a halo); a bounded sliding window
-  then folds each row's history inside its block;
+  also receives the ``depth - 1`` rows before it (a halo); each block is then folded
+  by one serial pass over its sorted rows, started at its halo;
 * final value: a distributed top-``depth`` by order (TakeOrderedAndProject);
 * per key: a per-key top-``depth`` whose limit runs before the shuffle
   (WindowGroupLimit), so a hot key ships at most ``depth`` rows per map task.
@@ -20,8 +20,9 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidal.functions.margin import DEFAULT_RATES, Rates, fold_expr, fold_lookback
+from tidal.functions.margin import DEFAULT_RATES, Rates, fold_expr, fold_lookback, margin_py
 from tidal.operators.sequence import DEFAULT_BLOCK_ROWS, dense_index, plan_blocks
 
 
@@ -30,10 +31,34 @@ def lookback_for(df: DataFrame, value_col: str, rates: Rates = DEFAULT_RATES) ->
     return fold_lookback(float(top) if top is not None else 0.0, rates)
 
 
+def _scan_blocks(value_col: str, out_col: str, rates: Rates):
+    """Serial fold over rows sorted by (block, index); the halo rows of a block start its chain."""
+    def scan(batches):
+        block, acc = None, None
+        for pdf in batches:
+            folds = []
+            for b, x in zip(pdf["_fb"].tolist(), pdf[value_col].tolist()):
+                if b != block:
+                    block, acc = b, x
+                else:
+                    acc = margin_py(acc, rates) + margin_py(x, rates)
+                folds.append(acc)
+            out = pdf.assign(**{out_col: folds})
+            yield out[~out["_halo"]].drop(columns=["_fb", "_halo", "_idx"])
+    return scan
+
+
 def fold_trace(kept: DataFrame, order_col: str, value_col: str, out_col: str = "fold",
                rates: Rates = DEFAULT_RATES, depth: int | None = None,
                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """One row per input row with the fold after it, in order of ``order_col`` (unique)."""
+    """One row per input row with the fold after it, in order of ``order_col`` (unique).
+
+    Rows are numbered densely and cut into index blocks of at least ``depth`` rows; each
+    block also receives the ``depth - 1`` rows before it. A block's chain is seeded with
+    its first halo row and folded serially (one pass over the sorted block, O(1) per
+    row); after ``depth - 1`` steps the seed can no longer change a bit, so every row's
+    value equals the full serial fold.
+    """
     depth = depth or lookback_for(kept, value_col, rates)
     plan = plan_blocks(kept, order_col, block_rows)
     indexed = dense_index(kept, order_col, "_idx", plan=plan)
@@ -41,12 +66,11 @@ def fold_trace(kept: DataFrame, order_col: str, value_col: str, out_col: str = "
     blocked = indexed.withColumn("_fb", F.expr(f"_idx div {size}")).withColumn("_halo", F.lit(False))
     halo = (blocked.where(F.expr(f"_idx % {size} >= {size - (depth - 1)}"))
                    .withColumn("_fb", F.col("_fb") + 1).withColumn("_halo", F.lit(True)))
-    history = F.collect_list(value_col).over(
-        Window.partitionBy("_fb").orderBy("_idx").rowsBetween(-(depth - 1), Window.currentRow))
-    return (blocked.unionByName(halo)
-                   .withColumn(out_col, fold_expr(history, rates))
-                   .where(~F.col("_halo"))
-                   .drop("_fb", "_halo", "_idx"))
+    both = blocked.unionByName(halo)
+    schema = StructType([f for f in both.schema.fields if f.name not in ("_fb", "_halo", "_idx")]
+                        + [StructField(out_col, DoubleType())])
+    return (both.repartition("_fb").sortWithinPartitions("_fb", "_idx")
+                .mapInPandas(_scan_blocks(value_col, out_col, rates), schema))
 
 
 def fold_final(kept: DataFrame, order_col: str, value_col: str, rates: Rates = DEFAULT_RATES,
