@@ -81,16 +81,20 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "idx",
 
 def running_count(df: DataFrame, keys: list[str], order_cols: list[str], out_col: str,
                   block_col: str | None = None, distinct_order: bool = False,
-                  block_rows: int = DEFAULT_BLOCK_ROWS, plan: BlockPlan | None = None) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, plan: BlockPlan | None = None,
+                  keep_block: bool = False) -> DataFrame:
     """Per key, the number of rows at or before each row in order (keys must be non-null).
 
     ``block_col`` is the integer column the blocks are cut on (default: the first order
     column). With ``distinct_order`` rows sharing an order value are one row (repeated
-    deliveries): they count once and only the first copy is returned.
+    deliveries): they count once and only the first copy is returned. Rows are shuffled
+    once, by block (blocks are bounded, so a hot key cannot skew it); the per-(key,
+    block) windows and totals reuse that partitioning. ``keep_block`` keeps the block
+    column so a following order-dependent step (``prefix_max``) reuses it too.
     """
     block_col = block_col or order_cols[0]
     plan = plan or plan_blocks(df, block_col, block_rows)
-    pre = with_blocks(df, block_col, plan)
+    pre = with_blocks(df, block_col, plan).repartition(_BLK)
     w = Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
     if distinct_order:
         last = order_cols[-1]
@@ -101,9 +105,10 @@ def running_count(df: DataFrame, keys: list[str], order_cols: list[str], out_col
     carry = totals.select(*keys, _BLK, F.coalesce(F.sum("_tot").over(
         Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_off"))
-    return (local.join(carry, [*keys, _BLK])
-                 .withColumn(out_col, F.col("_off") + F.col("_loc"))
-                 .drop(_BLK, "_loc", "_off"))
+    counted = (local.join(carry, [*keys, _BLK])
+                    .withColumn(out_col, F.col("_off") + F.col("_loc"))
+                    .drop("_loc", "_off"))
+    return counted if keep_block else counted.drop(_BLK)
 
 
 def prefix_max(df: DataFrame, order_col: str, value: Column, out_col: str,
@@ -113,11 +118,16 @@ def prefix_max(df: DataFrame, order_col: str, value: Column, out_col: str,
 
     ``exclusive`` takes the maximum over rows with a strictly smaller order value, so
     rows that share an order value get the same result and do not see each other.
-    ``value`` may be a struct, compared field by field.
+    ``value`` may be a struct, compared field by field. If ``df`` already carries the
+    block column (``running_count(..., keep_block=True)`` with the same plan), it is used
+    as is and its partitioning is reused.
     """
     groups = groups or []
-    plan = plan or plan_blocks(df, order_col, block_rows)
-    pre = with_blocks(df, order_col, plan).withColumn("_val", value)
+    if _BLK in df.columns:
+        pre = df.withColumn("_val", value)
+    else:
+        plan = plan or plan_blocks(df, order_col, block_rows)
+        pre = with_blocks(df, order_col, plan).withColumn("_val", value)
     w = Window.partitionBy(*groups, _BLK).orderBy(order_col)
     frame = (w.rangeBetween(Window.unboundedPreceding, -1) if exclusive
              else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

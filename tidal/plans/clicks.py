@@ -123,11 +123,11 @@ def clicks_per_url(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_name").alias("users")))
 
 
-def running_user_counts(df: DataFrame, out_col: str = "clicks", plan=None) -> DataFrame:
+def running_user_counts(df: DataFrame, out_col: str = "clicks", plan=None, keep_block: bool = False) -> DataFrame:
     """One row per click: click_id, user_name and that user's clicks so far (skew-safe)."""
     base = distinct_clicks(df)
     return running_count(base, ["user_name"], ["click_id"], out_col, distinct_order=True,
-                         plan=plan or plan_blocks(base, "click_id"))
+                         plan=plan or plan_blocks(base, "click_id"), keep_block=keep_block)
 
 
 def clicks_per_user_running(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ def running_leader(counted: DataFrame, plan=None) -> DataFrame:
 def top_user_running(spark: SparkSession, folder: str) -> DataFrame:
     log = clicks(spark, folder)
     plan = plan_blocks(distinct_clicks(log), "click_id")
-    return running_leader(running_user_counts(log, "user_clicks", plan), plan)
+    return running_leader(running_user_counts(log, "user_clicks", plan, keep_block=True), plan)
 
 
 def leader_of(counts: DataFrame) -> DataFrame:
