@@ -129,3 +129,20 @@ def test_top_words_bound(spark, sf001):
     assert len(got) <= k
     assert all(counts[w] <= c <= counts[w] + e * n for w, c in got.items())
     assert all(w in got for w, c in counts.items() if c > kth + e * n)
+
+
+def test_generated_clicks_are_uniform_over_real_choices(spark, sf001):
+    from tidal.plans import generate
+    log = spark.read.parquet(f"{sf001}/click_log.parquet")
+    users = {r[0] for r in log.select("user_name").where("user_name IS NOT NULL").distinct().collect()}
+    urls = {r[0] for r in log.select("url").where("url IS NOT NULL").distinct().collect()}
+    generated = generate.click_generate(spark, sf001, seed=7)
+    n = log.count()
+    assert generated.count() == n
+    assert generated.agg({"click_id": "max"}).first()[0] == n
+    for col, values in (("user_name", users), ("url", urls)):
+        k = len(values)
+        sd = (n * (1 / k) * (1 - 1 / k)) ** 0.5
+        counts = {r[0]: r[1] for r in generated.groupBy(col).count().collect()}
+        assert set(counts) <= values
+        assert all(abs(counts.get(v, 0) - n / k) <= 5 * sd for v in values)
