@@ -8,8 +8,10 @@ Tasks pack blocks of bounded size on their own, so token ids never cross the net
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ BLOCK_TOKENS = 4_000_000
 PADDING = 8
 
 
+#: How byte-level vocabularies spell bytes that aren't printable in Latin-1: by the letters from code point 256 on.
+BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+
 class Encoder:
     """Token ids of texts, with the ids of chunks seen before kept, up to ``room`` chunks.
 
@@ -53,6 +59,11 @@ class Encoder:
         stopped = {c for c in chunks if c[-1] in self.stops and "a" <= c[-2:-1] <= "z"}
         odd = {c for c in chunks if self.MARK in c}
         plain = [c for c in chunks - stopped - odd | {c[:-1] for c in stopped - odd} if c not in self.known]
+        for chunk in plain:  # a plain word needs only the model
+            if chunk.isalpha() and chunk == chunk.lower() and is_normalized("NFC", chunk):
+                spelt = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.known[chunk] = array("I", [t.id for t in self.tokenizer.model.tokenize(spelt)]).tobytes()
+        plain = [c for c in plain if c not in self.known]
         for start in range(0, len(plain), 10_000):
             part = plain[start:start + 10_000]
             text = "".join([f"{c} {self.MARK} " for c in part])
@@ -69,16 +80,27 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        texts = [t if any(mark in t for mark in self.CASED) else t.lower() for t in texts]
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        codes = [list(map(self.known.get, own)) for own in chunks]
-        if any(None in own for own in codes):
-            new = {c for own, known in zip(chunks, codes) if None in known for c, code in zip(own, known) if code is None}
-            if len(self.known) + len(new) > self.room:
-                self.known, new = {"": b""}, {c for own in chunks for c in own} - {""}
-            self.learn(new)
-            codes = [map(self.known.get, own) for own in chunks]
-        return list(map(b"".join, codes))
+        found, waiting, new = [], [], set()
+        for text in texts:
+            text = text if any(mark in text for mark in self.CASED) else text.lower()
+            chunks = text.replace("\n", " ").split(" ")
+            codes = list(map(self.known.get, chunks))
+            if None in codes:
+                gaps = [k for k, code in enumerate(codes) if code is None]
+                names = [chunks[k] for k in gaps]
+                waiting.append((len(found), codes, gaps, names))
+                new.update(names)
+                found.append(b"")
+            else:
+                found.append(b"".join(codes))
+        if len(self.known) + len(new) > self.room:
+            self.known = {"": b""}
+        self.learn(new)
+        for at, codes, gaps, names in waiting:
+            for k, name in zip(gaps, names):
+                codes[k] = self.known[name]
+            found[at] = b"".join(codes)
+        return found
 
 
 @cache
