@@ -11,6 +11,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -45,7 +46,7 @@ class Encoder:
     CASED = ("<|", "\u03a3", "\u0130")
     MARK = "\0"
 
-    def __init__(self, path: str, room: int = 800_000):
+    def __init__(self, path: str, room: int = 1_400_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.room, self.known = Tokenizer.from_file(path), room, {"": b""}
         self.mark = self.encode(self.MARK)
@@ -94,7 +95,7 @@ class Encoder:
             else:
                 found.append(b"".join(codes))
         if len(self.known) + len(new) > self.room:
-            self.known = {"": b""}
+            self.known = dict(islice(self.known.items(), self.room // 2))  # frequent chunks were learned first
         self.learn(new)
         for at, codes, gaps, names in waiting:
             for k, name in zip(gaps, names):
