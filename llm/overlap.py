@@ -29,6 +29,7 @@ BANDS, ROWS = 58, 6
 #: A task searches at most about twice so many shingles; larger clusters are split into parts that meet pairwise.
 PART_SHINGLES = 4_000_000
 LEAF = 16
+SIFT_BITS = 1 << 22
 
 
 def word_hashes(text: Column) -> Column:
@@ -74,20 +75,22 @@ def lists(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document (doc_id long, text): n_shingles, a digest of its set and the set's bands."""
+    """Per document (doc_id long, text): n_shingles, a digest of its set, half the digest as a number, the set's bands."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 found = [shingles(words) for words in lists(batch.column(1))]
+                digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array([len(s) for s in found], pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
+                    pa.array(digests, pa.binary()),
+                    pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()),
                     pa.array([bands(s) if len(s) else None for s in found], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "digest", "bands"])
+                    names=["doc_id", "n_shingles", "digest", "node", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), word_hashes(F.coalesce("text", F.lit(""))).alias("words")) \
-        .mapInArrow(sets, "doc_id long, n_shingles long, digest binary, bands array<long>")
+        .mapInArrow(sets, "doc_id long, n_shingles long, digest binary, node long, bands array<long>")
 
 
 class Tree:
@@ -175,14 +178,39 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return found
 
 
-def clusters(classes: DataFrame) -> DataFrame:
-    """Classes (rep, n_shingles, bands) that may link, as (id, component, part, parts)."""
-    keys = classes.select("rep", F.explode("bands").alias("key"))
-    first = keys.groupBy("key").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub")
-    met = components(keys.join(first, "key").select(F.col("rep").alias("a"), F.col("hub").alias("b")))
-    sized = saved(met.join(classes.select(F.col("rep").alias("id"), "n_shingles"), "id"), "clusters")
+def clusters(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """One document of each class that may link to another, as (id, component, part, parts).
+
+    ``node`` stands for a class; should two classes share one, they are only searched together.
+    """
+    keys = sets.select("node", F.explode("bands").alias("key"))
+    first = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub != top")
+    met = components(keys.join(first.select("key", "hub"), "key").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    sized = saved(members.where("doc_id = rep and n_shingles > 0").select("node", F.col("rep").alias("id"), "n_shingles")
+                  .distinct().join(met.withColumnRenamed("id", "node"), "node"), "clusters")
     parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
-    return sized.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    return sized.join(parts, "component") \
+        .select("id", "component", "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"))
+
+
+def sift(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id may be in ``ids``, so that a join needs to move few of the others.
+
+    One bit of ``SIFT_BITS`` is set for every id. All wanted rows pass, and the more ids, the more others.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(SIFT_BITS))
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {SIFT_BITS}) % 64 as int))")).alias("bits")).toPandas()
+    marks = np.zeros(SIFT_BITS // 64, np.int64)
+    marks[words["word"].to_numpy(int)] = words["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def passes(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return docs.where(passes(place))
 
 
 def link(docs: DataFrame) -> DataFrame:
@@ -193,13 +221,12 @@ def link(docs: DataFrame) -> DataFrame:
     """
     sets = saved(describe(docs), "sets")
     reps = sets.groupBy("digest").agg(F.min("doc_id").alias("rep"))
-    members = saved(sets.join(reps, "digest").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("rep")).otherwise(F.col("doc_id")).alias("rep"),
-        F.when(F.col("rep") == F.col("doc_id"), F.col("bands")).alias("bands")), "members")
-    classes = members.where("bands is not null").select("rep", "n_shingles", "bands").dropDuplicates(["rep"])
-    near = saved(clusters(classes), "near")
+    members = saved(sets.drop("bands").join(reps, "digest").select(
+        "doc_id", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("rep")).otherwise(F.col("doc_id")).alias("rep")),
+        "members")
+    near = saved(clusters(sets, members), "near")
 
-    def search(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")
         ids = rows["id"].tolist()
         pairs = spanning_links([shingles(np.asarray(words).astype(np.int64).view(np.uint64)) for words in rows["words"]])
@@ -207,7 +234,7 @@ def link(docs: DataFrame) -> DataFrame:
 
     meets = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != F.col("part")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(near, "id") \
+    texts = sift(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), near).join(near, "id") \
         .select("id", "component", "part", F.explode(meets).alias("other"), word_hashes(F.col("text")).alias("words"))
     edges = texts.groupBy("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")) \
         .applyInPandas(search, "a long, b long")
