@@ -46,7 +46,7 @@ class Encoder:
     CASED = ("<|", "\u03a3", "\u0130")
     MARK = "\0"
 
-    def __init__(self, path: str, room: int = 1_400_000):
+    def __init__(self, path: str, room: int = 700_000):
         from tokenizers import Tokenizer
         self.tokenizer, self.room, self.known = Tokenizer.from_file(path), room, {"": b""}
         self.mark = self.encode(self.MARK)

@@ -11,16 +11,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import saved, table
+from llm.common import table
 from llm.text import code_points
 
 #: Distinct symbols of both models: the most frequent characters, and one for all others and text ends.
 SYMBOLS = 128
 #: How many observations the next lower order counts for.
 BACK_OFF = 5.0
+#: At most so many documents make up the target model.
+TARGETS = 20_000
 
 
 class Vocabulary:
@@ -77,20 +79,24 @@ def differences(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     return vocabulary, (log_chances(counts[1]) - log_chances(counts[0])).astype(np.float32)
 
 
-def score(docs: DataFrame, target: Column) -> DataFrame:
-    """Per document (doc_id, text): n_tokens and score, higher the more it resembles the rows where ``target`` holds.
+def score(docs: DataFrame, target_ids: DataFrame, most: int = TARGETS) -> DataFrame:
+    """Per document (doc_id, text): n_tokens and score, higher the more it resembles the target documents.
 
-    Null and empty texts have no tokens and score 0, as do all texts when there is no target.
-    Repeated rows are scored and counted each; other columns matter only to ``target``.
+    ``target_ids`` (doc_id) names them; of more than ``most``, those first by a hash are taken, so
+    that the list can be sent to every task and texts stay where they are. The other model counts
+    all documents. Null and empty texts have no tokens and score 0. Repeated rows are scored and
+    counted each; other columns are ignored.
     """
-    rows = saved(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                             F.coalesce(target, F.lit(False)).alias("target")), "texts")
-    shared = docs.sparkSession.sparkContext.broadcast(differences(rows.select("text", "target")))  # 4 bytes a trigram
+    wanted = target_ids.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = rows.join(F.broadcast(wanted), F.col("doc_id") == F.col("_id"), "left") \
+        .select("text", F.col("_id").isNotNull().alias("target"))
+    shared = docs.sparkSession.sparkContext.broadcast(differences(marked))  # 4 bytes a trigram
 
     @F.pandas_udf("n_tokens long, score double")
     def gain(texts: pd.Series) -> pd.DataFrame:
-        vocabulary, table_ = shared.value
-        found = [(len(t), float(table_[vocabulary.trigrams(t)].mean(dtype=float)) if t else 0.0) for t in texts]
+        vocabulary, gains = shared.value
+        found = [(len(t), float(gains[vocabulary.trigrams(t)].mean(dtype=float)) if t else 0.0) for t in texts]
         return pd.DataFrame(found, columns=["n_tokens", "score"])
 
     return rows.select("doc_id", gain("text").alias("s")).select("doc_id", "s.n_tokens", "s.score")
@@ -98,7 +104,5 @@ def score(docs: DataFrame, target: Column) -> DataFrame:
 
 def score_table(spark: SparkSession, folder: str) -> DataFrame:
     """Likeness of every document to those labelled as good and not toxic."""
-    good = table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0") \
-        .select(F.col("doc_id").alias("_good")).distinct()
-    docs = table(spark, folder, "documents")
-    return score(docs.join(good, docs["doc_id"] == good["_good"], "left"), F.col("_good").isNotNull())
+    good = table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    return score(table(spark, folder, "documents"), good)
