@@ -83,8 +83,10 @@ def search_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
         vectors = np.stack(items["vector"]).astype(float)
         asked, ids = np.stack(queries["vector"]).astype(float), items["ids"].tolist()
         forest, wanted = Forest(vectors), max(8 * k, int(CANDIDATES * len(vectors)))
-        for query, vector, near in zip(queries["rep"], asked, forest.candidates(asked, wanted)):
-            scores = vectors[near] @ vector
+        for at, (query, near) in enumerate(zip(queries["rep"], forest.candidates(asked, wanted))):
+            if at % 128 == 0:  # one product of matrices costs less than gathering each query's candidates
+                products = asked[at:at + 128] @ vectors.T
+            scores = products[at % 128, near]
             best = scores >= np.partition(scores, -k)[-k] if len(near) > k else slice(None)
             listed = sorted((-score, i) for row, score in zip(near[best], scores[best]) for i in ids[row])[:k]
             found["query"] += [query] * len(listed)

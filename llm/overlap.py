@@ -27,7 +27,7 @@ SHINGLE = 4
 PERCENT = 85
 BANDS, ROWS = 58, 6
 #: A task searches at most about twice so many shingles; larger clusters are split into parts that meet pairwise.
-PART_SHINGLES = 4_000_000
+PART_SHINGLES = 2_000_000
 LEAF = 16
 SIFT_BITS = 1 << 22
 
@@ -88,6 +88,7 @@ def describe(docs: DataFrame) -> DataFrame:
                     pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()),
                     pa.array([bands(s) if len(s) else None for s in found], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "digest", "node", "bands"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), word_hashes(F.coalesce("text", F.lit(""))).alias("words")) \
         .mapInArrow(sets, "doc_id long, n_shingles long, digest binary, node long, bands array<long>")

@@ -26,6 +26,8 @@ WINDOW = 2048
 END = 1
 #: Documents are packed together until they hold this many tokens.
 BLOCK_TOKENS = 4_000_000
+#: A worker process keeps the ids of so many chunks, some 250 bytes each.
+KNOWN = 1_400_000
 #: A window that would need more padding than this is cut into windows of a power of two.
 PADDING = 8
 
@@ -46,7 +48,7 @@ class Encoder:
     CASED = ("<|", "\u03a3", "\u0130")
     MARK = "\0"
 
-    def __init__(self, path: str, room: int = 700_000):
+    def __init__(self, path: str, room: int = KNOWN):
         from tokenizers import Tokenizer
         self.tokenizer, self.room, self.known = Tokenizer.from_file(path), room, {"": b""}
         self.mark = self.encode(self.MARK)
@@ -105,9 +107,9 @@ class Encoder:
 
 
 @cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, room: int) -> Encoder:
     """One encoder per worker process, whose known chunks serve all its tasks."""
-    return Encoder(path)
+    return Encoder(path, room)
 
 
 class OpenWindows:
@@ -183,7 +185,7 @@ def trim(pieces: list[tuple[int, int, int]], window: int) -> Iterator[list[tuple
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END, known: int = KNOWN) -> DataFrame:
     """Pieces of the texts of ``docs`` (doc_id, text), each with its token ids and its place in a sequence.
 
     ``ids`` holds little-endian unsigned 32-bit ids. Every text ends with ``end``; a null or empty
@@ -194,7 +196,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END)
     last = np.array([end], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, context = encoder(tokenizer), TaskContext.get()
+        encode, context = encoder(tokenizer, known), TaskContext.get()
         sequence = (context.partitionId() if context else 0) << 36
         ids, codes, total = [], [], 0
 
@@ -227,6 +229,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END)
                     ids, codes, total = [], [], 0
         if codes:
             yield from packed()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(pieces, f"doc_id {kind}, {SCHEMA}")
 
