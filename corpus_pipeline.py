@@ -33,8 +33,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all texts in pieces, packed into windows."""
-    return packing.pack(docs, packing.default_tokenizer())
+    """Token ids of all texts in pieces, packed into windows. Workers also serve the other stages, so they keep few ids."""
+    return packing.pack(docs, packing.default_tokenizer(), known=150_000)
 
 
 STAGES = [
