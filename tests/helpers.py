@@ -8,6 +8,8 @@ import os
 import uuid
 from collections import Counter
 
+import duckdb
+
 from tidal.schemas import TABLES
 
 
@@ -48,3 +50,13 @@ def write_tables(spark, root, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
+
+
+def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -8,20 +8,20 @@ from helpers import write_tables
 from tidal.plans import clicks, generate, udfs
 
 
-def click(i, user, url="./home", ts=None, feed="primary"):
+def click(i, user, url="/docs", ts=None, feed="primary"):
     return (i, user, url, ts if ts is not None else i * 1000, feed)
 
 
 def test_running_counts_and_leader_tie_rule(spark, tmp_path):
-    users = ["ana", "bo", "bo", "bo", "ana", "bo"]
-    rows = [click(i, u) for i, u in enumerate(users, 1)] + [click(3, "bo")]  # a repeated delivery
+    users = ["mira", "tove", "mira", "tove", "tove", "mira", "mira"]
+    rows = [click(i, u) for i, u in enumerate(users, 1)] + [click(3, "mira")]  # a repeated delivery
     folder = write_tables(spark, tmp_path, {"click_log": rows})
     running = [(r.click_id, r.clicks) for r in clicks.clicks_per_user_running(spark, folder).orderBy("click_id").collect()]
-    assert running == [(1, 1), (2, 1), (3, 2), (4, 3), (5, 2), (6, 4)]
+    assert running == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 3), (6, 3), (7, 4)]
     lead = [(r.leader, r.leader_clicks) for r in clicks.top_user_running(spark, folder).orderBy("click_id").collect()]
-    assert lead == [("ana", 1), ("bo", 1), ("bo", 2), ("bo", 3), ("bo", 3), ("bo", 4)]
+    assert lead == [("mira", 1), ("tove", 1), ("mira", 2), ("tove", 2), ("tove", 3), ("mira", 3), ("mira", 4)]
     final = clicks.top_user_final(spark, folder).first()
-    assert (final.user_name, final.clicks, final.reached_at) == ("bo", 4, 6)
+    assert (final.user_name, final.clicks, final.reached_at) == ("mira", 4, 7)
     assert [(r.click_id, r.clicks) for r in udfs.udaf_keyed_reduce(spark, folder).orderBy("click_id").collect()] \
         == running
 
@@ -43,16 +43,16 @@ def test_hot_user_running_count_is_exact(spark, tmp_path):
 
 
 def test_filters_flatmap_render_and_routes(spark, tmp_path):
-    rows = [click(1, "ana", "./fav"), click(2, "bo", "./prod"), click(3, "ana", "./prod?id=1"),
-            click(4, "ANA", "./home"), click(5, None, None), click(6, "bo", None, ts=1230)]
+    rows = [click(1, "mira", "/blog"), click(2, "tove", "/map"), click(3, "mira", "/map?z=4"),
+            click(4, "MIRA", "/docs"), click(5, None, None), click(6, "tove", None, ts=1230)]
     folder = write_tables(spark, tmp_path, {"click_log": rows})
-    assert [r.click_id for r in clicks.click_filter_user(spark, folder, "ana").collect()] == [1, 3]
-    assert [r.click_id for r in clicks.click_filter_keyword(spark, folder, "prod?").collect()] == [3]
-    flat = sorted(r.value for r in clicks.click_flatmap(spark, folder, "ana", "bo").collect())
-    assert flat == sorted(["./fav", "./prod?id=1", "Event{user='bo', url='./prod', timestamp=1970-01-01 00:00:02.0}",
-                           "Event{user='bo', url='null', timestamp=1970-01-01 00:00:01.23}"])
-    routes = {r.click_id: r.route for r in clicks.click_route_split(spark, folder, "ana", "bo").collect()}
-    assert routes == {1: "ana", 2: "bo", 3: "ana", 4: "main", 5: "main", 6: "bo"}
+    assert [r.click_id for r in clicks.click_filter_user(spark, folder, "mira").collect()] == [1, 3]
+    assert [r.click_id for r in clicks.click_filter_keyword(spark, folder, "map?").collect()] == [3]
+    flat = sorted(r.value for r in clicks.click_flatmap(spark, folder, "mira", "tove").collect())
+    assert flat == sorted(["/blog", "/map?z=4", "Event{user='tove', url='/map', timestamp=1970-01-01 00:00:02.0}",
+                           "Event{user='tove', url='null', timestamp=1970-01-01 00:00:01.23}"])
+    routes = {r.click_id: r.route for r in clicks.click_route_split(spark, folder, "mira", "tove").collect()}
+    assert routes == {1: "mira", 2: "tove", 3: "mira", 4: "main", 5: "main", 6: "tove"}
     parts = clicks.click_key_partition(spark, folder, 3).collect()
     assert len(parts) == len(rows)
     by_user = {}
@@ -63,7 +63,7 @@ def test_filters_flatmap_render_and_routes(spark, tmp_path):
 
 def test_generator_is_seeded_and_uniform(spark, tmp_path):
     users = [f"u{i}" for i in range(5)]
-    urls = ["./home", "./cart", "./fav", "./prod?id=1", "./prod?id=2"]
+    urls = ["/docs", "/blog", "/map?z=4", "/jobs/7", "/help"]
     rows = [click(i, users[i % 5], urls[(i // 5) % 5]) for i in range(50)]
     folder = write_tables(spark, tmp_path, {"click_log": rows})
     a = generate.click_generate(spark, folder, seed=1, rows=20000, start_ms=0)

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck_views
-from helpers import assert_same_bag
+from helpers import assert_same_bag, duck_views
 from tidal.plans import clicks, pairs, payments, sensors, text, wallet
 
 CASES = [

@@ -8,20 +8,19 @@ from tidal.plans.sensors import keyed_records
 
 
 def test_pair_join_and_history(spark, tmp_path):
-    left = [(1, 1, "a1"), (2, 1, "a2"), (3, 2, "b"), (4, 3, "c"), (9, None, "x")]
-    right = [(5, 1, "aa1", 1), (6, 1, "aa2", 2), (7, 2, "bb", 1), (8, 3, "cc", 1)]
+    left = [(1, 4, "fern"), (3, 4, "moss"), (4, 9, "reed"), (7, None, "x")]
+    right = [(2, 4, "oak", 5), (5, 9, "elm", 2), (6, 4, "ash", 3), (8, 6, "yew", 1)]
     folder = write_tables(spark, tmp_path, {"pair_left": left, "pair_right": right})
     got = sorted((r.left_name, r.right_name) for r in pairs.pair_join(spark, folder).collect())
-    assert got == [("a1", "aa1"), ("a1", "aa2"), ("a2", "aa1"), ("a2", "aa2"), ("b", "bb"), ("c", "cc")]
+    assert got == [("fern", "ash"), ("fern", "oak"), ("moss", "ash"), ("moss", "oak"), ("reed", "elm")]
     hist = sorted((r.arriving_name, tuple(r.opposite_names)) for r in pairs.pair_join_history(spark, folder).collect())
-    assert hist == [("aa1", ("a1", "a2")), ("aa1", ("a1", "a2")), ("aa2", ("a1", "a2")), ("aa2", ("a1", "a2")),
-                    ("bb", ("b",)), ("cc", ("c",))]
+    assert hist == [("ash", ("fern", "moss")), ("ash", ("fern", "moss")), ("elm", ("reed",)), ("moss", ("oak",)),
+                    ("oak", ("fern",))]
     merged = sorted(r.value for r in pairs.co_map_merge(spark, folder).collect())
-    assert merged == sorted(["Integer:1", "Integer:1", "Integer:2", "Integer:3",
-                             "Long:5", "Long:6", "Long:7", "Long:8"])
+    assert merged == ["Integer:4", "Integer:4", "Integer:9", "Long:2", "Long:5", "Long:6", "Long:8"]
     keyed = sorted((r.key, r.value) for r in pairs.co_map_keyed(spark, folder).collect())
-    assert ("1", "integer :1") in keyed and ("5", "long 5") in keyed and len(keyed) == 8
-    assert sorted(tuple(r) for r in udfs.udf_lifecycle(spark, folder).collect()) == [(5, 2), (6, 3), (7, 2), (8, 2)]
+    assert ("4", "integer :4") in keyed and ("5", "long 5") in keyed and len(keyed) == 7
+    assert sorted(tuple(r) for r in udfs.udf_lifecycle(spark, folder).collect()) == [(2, 6), (5, 3), (6, 4), (8, 2)]
 
 
 LINES = ["s1,1,10", "s1,2,20,x", "s1, 3,30", "s1,4", "\"a,b\",5,50", "s1,6,2147483648", "s,1,2,", ",,",

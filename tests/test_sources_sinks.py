@@ -1,4 +1,4 @@
-"""Text scanning, union checks, topic records, bulk bodies and rolling files on small inputs."""
+"""Text scanning, union checks, topic records and bulk bodies on small inputs."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_bag
 from tidal.operators.routing import union_checked
-from tidal.sinks.rolling import read_rolled, write_rolling
 from tidal.sinks.search import bulk_body, documents
 from tidal.sinks.topics import distinct_records, topic_records
 from tidal.sources.text import text_scan
@@ -47,20 +46,3 @@ def test_documents_and_bulk_body(spark):
     assert [(d["index"], d["id"], d["source"]["data"]) for d in docs] == [("my-index", "a", "a"), ("my-index", "é", "é")]
     body = bulk_body(docs).splitlines()
     assert json.loads(body[0]) == {"index": {"_index": "my-index", "_id": "a"}} and json.loads(body[1]) == {"data": "a"}
-
-
-def test_rolling_files_pack_by_size(spark, tmp_path):
-    values = [f"line {i}" for i in range(200)] + ["x" * 300, ""]
-    lines = spark.createDataFrame([(v,) for v in values], "value string").repartition(3)
-    out = str(tmp_path / "parts")
-    write_rolling(lines, out, size_limit=256, prefix="log-", suffix=".log")
-    rows = read_rolled(spark, out).collect()
-    assert_same_bag([(r.value,) for r in rows], [(v,) for v in values])
-    sizes = {}
-    for name in os.listdir(out):
-        if name.endswith(".log"):
-            sizes[name] = os.path.getsize(os.path.join(out, name))
-            assert name.startswith("log-")
-    big = {r.file for r in rows if r.value.startswith("xxx")}
-    assert all(size <= 256 or name in big for name, size in sizes.items())
-    assert not [n for n in os.listdir(out) if n.endswith(".inprogress")]

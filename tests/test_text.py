@@ -21,12 +21,12 @@ def test_tokens_follow_single_space_rules(spark, tmp_path):
 
 
 def test_word_counts_batch_and_running(spark, tmp_path):
-    lines = ["hello tide", "hello world", "hello java"]
+    lines = ["salt wind salt", "low salt", "wind low"]
     folder = write_tables(spark, tmp_path, {"text_lines": list(enumerate(lines, 1))})
     assert dict((r.word, r["count"]) for r in text.word_count(spark, folder).collect()) == \
-        {"hello": 3, "tide": 1, "world": 1, "java": 1}
+        {"salt": 3, "wind": 2, "low": 2}
     running = [(r.word, r["count"]) for r in text.word_count_running(spark, folder).orderBy("line_id", "pos").collect()]
-    assert running == [("hello", 1), ("tide", 1), ("hello", 2), ("world", 1), ("hello", 3), ("java", 1)]
+    assert running == [("salt", 1), ("wind", 1), ("salt", 2), ("low", 1), ("salt", 3), ("wind", 2), ("low", 2)]
     top = text.top_words_approx(spark, folder, k=1).collect()
-    assert [(r.word, r.est_count) for r in top] == [("hello", 3)]
-    assert [r.line for r in text.labelled_print(spark, folder).collect()][0] == "words> hello tide"
+    assert [(r.word, r.est_count) for r in top] == [("salt", 3)]
+    assert [r.line for r in text.labelled_print(spark, folder).collect()][0] == "words> salt wind salt"

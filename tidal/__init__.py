@@ -13,7 +13,7 @@ Sub-packages:
   the bounded-lookback margin fold, interval and history joins, stateful payment replay, routing
 * ``plans``     – the named jobs, each taking ``(spark, folder)`` and returning a DataFrame
 * ``streaming`` – Structured Streaming forms with checkpoints and idempotent batch writes
-* ``sinks``     – text, hourly, rolling, topic, JDBC and search-index delivery
+* ``sinks``     – text, hourly, topic, JDBC and search-index delivery
 """
 
 __version__ = "0.1.0"

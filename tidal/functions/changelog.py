@@ -79,10 +79,19 @@ def numeric_balance(v: Column) -> Column:
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``v`` (the parsed VARIANT, NULL if not valid JSON) and ``accepted`` (is one JSON object).
 
-    Valid JSON whose text starts with ``{`` is an object, so no schema walk is needed.
+    Valid JSON whose text starts with ``{`` is an object, so no schema walk is needed. The parser
+    ignores whatever follows the first value, so each line is parsed as the first element of a list
+    that ends with the line's hash: only a line of exactly one value leaves the hash in second place.
+    An object may repeat a key; the last value counts.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(line_col)
     trimmed = F.regexp_replace(F.col(line_col), _TRIM, "")
-    parsed = lines.withColumn("v", F.try_parse_json(trimmed))
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(","), mark.cast("string"), F.lit("]")))
+    one_value = (F.try_variant_get("_listed", "$[1]", "bigint") == mark) \
+        & F.variant_get("_listed", "$[2]", "variant").isNull()
+    parsed = lines.withColumn("_listed", listed) \
+        .withColumn("v", F.when(one_value, F.variant_get("_listed", "$[0]", "variant"))).drop("_listed")
     is_object = F.col("v").isNotNull() & F.col(line_col).rlike(r"^\s*\{")
     return parsed.withColumn("accepted", F.coalesce(is_object, F.lit(False)))
 
@@ -122,7 +131,7 @@ def change_records(parsed: DataFrame) -> DataFrame:
         F.when(binlog, f2["database"]).otherwise(f1["dataBase"]).alias("database"),
         typed_field(v, "string", "table").alias("table_name"),
         F.when(binlog, f2["type"]).otherwise(f1["eventType"]).alias("event_type"),
-        F.when(binlog, f2["ts"] * 1000).otherwise(f1["eventTime"]).alias("event_time_ms"),
+        F.when(binlog, F.try_multiply(f2["ts"], F.lit(1000))).otherwise(f1["eventTime"]).alias("event_time_ms"),
         f2["xid"].alias("xid"),
         f2["commit"].alias("committed"),
         data["id"].alias("record_id"),

@@ -46,7 +46,8 @@ def utc_time_text(ms: Column) -> Column:
     mm = F.floor(F.pmod(tod, F.lit(3_600_000)) / F.lit(60_000)).cast("int")
     ss = F.floor(F.pmod(tod, F.lit(60_000)) / F.lit(1000)).cast("int")
     frac = F.regexp_replace(F.lpad(F.pmod(tod, F.lit(1000)).cast("string"), 3, "0"), "0{1,2}$", "")
-    return F.format_string("%s %02d:%02d:%02d.%s", F.date_format(_day(ms), "yyyy-MM-dd"), hh, mm, ss, frac)
+    text = F.format_string("%s %02d:%02d:%02d.%s", F.date_format(_day(ms), "yyyy-MM-dd"), hh, mm, ss, frac)
+    return F.when(ms.isNotNull(), text)
 
 
 def _text_or_null(c: Column) -> Column:

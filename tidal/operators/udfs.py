@@ -103,10 +103,10 @@ def _combine(reduce: Callable):
 
 def keyed_running_reduce(df: DataFrame, key_col: str, order_col: str, to_acc: Callable[[dict], object],
                          reduce: Callable[[object, object], object], acc_type: str, out_col: str,
-                         associative: bool = True) -> DataFrame:
+                         associative: bool = False) -> DataFrame:
     """Per key in order: the first row's accumulator unchanged, then ``reduce(acc, to_acc(row))``.
 
-    With an associative ``reduce`` the order is cut into sequence blocks: each
+    With ``associative``, which a caller may set only if ``reduce`` is, the order is cut into sequence blocks: each
     ``(key, block)`` run is folded locally, block totals are folded per key on a small
     table, and each row combines its block's carry-in with its local value. Otherwise
     each key is folded in one sorted pass. Memory per task stays at one batch.

@@ -88,10 +88,10 @@ def click_key_partition(spark: SparkSession, folder: str, partitions: int = 8) -
     return routing.key_partition(clicks(spark, folder), "user_name", partitions)
 
 
-def feeds(spark: SparkSession, folder: str, primary: str = "primary") -> tuple[DataFrame, DataFrame]:
-    """The click log's two feeds: the primary feed and every other row."""
+def feeds(spark: SparkSession, folder: str, names: tuple[str, str] = ("primary", "secondary")) -> tuple[DataFrame, DataFrame]:
+    """The click log's rows of two named feeds."""
     df = clicks(spark, folder)
-    return df.where(F.col("feed") == primary), df.where(~(F.col("feed") == primary))
+    return df.where(F.col("feed") == names[0]), df.where(F.col("feed") == names[1])
 
 
 def click_union(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidal.functions.render import in_calendar_range, sensor_text, utc_hour_text
-from tidal.functions.sensor import parse_sensor_lines, topic_key
+from tidal.functions.sensor import parse_sensor_lines, parsed_columns, topic_key
 from tidal.sinks.files import read_bucketed_lines, write_bucketed_lines
 from tidal.sources.tables import read_table
 
@@ -30,12 +30,12 @@ def render_sensor_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_layout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed lines with their UTC hour bucket, and parsed lines whose time is outside years 1-9999."""
-    readings = parse_sensor_lines(lines)[0].select("line_id", "ts")
-    joined = lines.join(readings, "line_id")
+    parsed, _, ts, _ = parsed_columns(F.col("line"))
+    timed = lines.where(parsed).withColumn("ts", ts)
     ok = in_calendar_range(F.col("ts"))
-    placed = joined.where(ok).select("line_id", F.col("line").alias("value"),
+    placed = timed.where(ok).select("line_id", F.col("line").alias("value"),
                                      utc_hour_text(F.col("ts")).alias("bucket"))
-    rejects = joined.where(~ok).select("line_id", "line", F.lit("time outside years 1-9999").alias("reason"))
+    rejects = timed.where(~ok).select("line_id", "line", F.lit("time outside years 1-9999").alias("reason"))
     return placed, rejects
 
 

@@ -68,9 +68,10 @@ def labelled_print(spark: SparkSession, folder: str, label: str | None = "words"
     return text_lines(spark, folder).select(labelled(F.col("value"), label).alias("line"))
 
 
-def print_labelled(df: DataFrame, label: str | None, text_col: str = "value", rows: int = 20) -> None:
-    """Write labelled lines to the console (stdout of the driver)."""
-    df.select(labelled(F.col(text_col), label).alias("line")).show(rows, truncate=False)
+def print_labelled(df: DataFrame, label: str | None, text_col: str = "value") -> None:
+    """Write every row as a labelled line to the console (stdout of the driver), a partition at a time."""
+    for row in df.select(labelled(F.col(text_col), label).alias("line")).toLocalIterator():
+        print(row["line"])
 
 
 # ---------------------------------------------------------------- the same results as SQL (DuckDB)

@@ -53,7 +53,7 @@ def udaf_keyed_reduce(spark: SparkSession, folder: str) -> DataFrame:
     clicks = (read_table(spark, folder, "click_log").where(F.col("user_name").isNotNull())
               .select("click_id", "user_name").dropDuplicates(["click_id"]))
     folded = keyed_running_reduce(clicks, "user_name", "click_id", lambda row: 1, lambda a, b: a + b,
-                                  "bigint", "clicks")
+                                  "bigint", "clicks", associative=True)
     return folded.select("click_id", "user_name", "clicks")
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidal.schemas import TABLES
 
 
+SMALL_SPLITS = 8
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -32,13 +35,13 @@ def read_stream_table(spark: SparkSession, path: str, name: str, max_files: int
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than there are cores.
+    """Spread the scan of a small table over some cores when it yields fewer partitions than those.
 
     Small files can arrive as a single split; CPU-heavy per-row work (JSON parsing) would
-    then run in one task. Large inputs already have more splits than cores and pass
-    through unchanged, so no shuffle is added at scale.
+    then run in one task. Tables of ``SMALL_SPLITS`` splits or more are never shuffled,
+    whatever the size of the cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_SPLITS)
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
