@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_bag
 from tidal.operators.routing import union_checked
-from tidal.sinks.search import bulk_body, documents
+from tidal.sinks.database import load_once
+from tidal.sinks.search import bulk_lines, documents
 from tidal.sinks.topics import distinct_records, topic_records
 from tidal.sources.text import text_scan
 
@@ -35,14 +36,27 @@ def test_union_requires_equal_schemas(spark):
 def test_topic_records_and_repeats(spark):
     lines = spark.createDataFrame([(1, "s1,5,6"), (2, ""), (1, "s1,5,6")], "line_id bigint, value string")
     records = topic_records(lines, "ws", F.col("value"), F.substring_index("value", ",", 1))
-    rows = distinct_records(records).orderBy("line_id").collect()
-    assert [(r.line_id, bytes(r.key), bytes(r.value)) for r in rows] == [(1, b"s1", b"s1,5,6"), (2, b"", b"")]
+    rows = distinct_records(records.drop("line_id")).orderBy("record_id").collect()
+    assert [(r.record_id, bytes(r.key), bytes(r.value)) for r in rows] == [("ws:1", b"s1", b"s1,5,6"), ("ws:2", b"", b"")]
     assert bytes(rows[0].headers[0].value) == b"ws:1"
 
 
 def test_documents_and_bulk_body(spark):
     lines = spark.createDataFrame([("a",), ("a",), ("",), ("é",)], "value string")
-    docs = documents(lines, "my-index").orderBy("id").collect()
-    assert [(d["index"], d["id"], d["source"]["data"]) for d in docs] == [("my-index", "a", "a"), ("my-index", "é", "é")]
-    body = bulk_body(docs).splitlines()
+    docs = documents(lines, "my-index").orderBy("id")
+    assert [(d["index"], d["id"], d["source"]["data"]) for d in docs.collect()] == \
+        [("my-index", "a", "a"), ("my-index", "é", "é")]
+    body = "".join(r.line for r in bulk_lines(docs).collect()).splitlines()
     assert json.loads(body[0]) == {"index": {"_index": "my-index", "_id": "a"}} and json.loads(body[1]) == {"data": "a"}
+
+
+def test_a_load_enters_the_table_once(spark, tmp_path):
+    url, driver = f"jdbc:derby:{tmp_path}/db;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.createDataFrame([(1, "s", 5, 6), (2, "s", 5, 6)], "line_id bigint, id string, ts bigint, vc int")
+    for load in ("first", "first", "second"):
+        load_once(rows, "line_id", url, "readings", load, driver)
+    with pytest.raises(RuntimeError):
+        load_once(rows.union(rows), "line_id", url, "readings", "sent twice", driver)
+    table = spark.read.jdbc(url, "readings", properties=driver)
+    assert table.columns == ["id", "ts", "vc"]
+    assert [tuple(r) for r in table.collect()] == [("s", 5, 6)] * 4

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidal.session import materialize
+
 
 def pair_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner equi-join on ``id`` (NULL ids match nothing), one row per left-right pair."""
@@ -74,9 +76,10 @@ def reconcile_outer(app: DataFrame, gateway: DataFrame, within_ms: int = 5000) -
     """Full outer interval join: matched pairs, then each unmatched side on its own.
 
     Columns: order_id, status, app_pay_id, gateway_pay_id, app_ts_ms, third_party_ts_ms.
-    Unmatched rows are anti-joins on the unique pay ids of the matched pairs.
+    Unmatched rows are anti-joins on the unique pay ids of the matched pairs, which are
+    computed once and kept in the shared checkpoint folder.
     """
-    matched = interval_matches(app, gateway, within_ms)
+    matched = materialize(interval_matches(app, gateway, within_ms))
     matched_rows = matched.select("order_id", F.lit("matched").alias("status"), "app_pay_id", "gateway_pay_id",
                                   "app_ts_ms", "third_party_ts_ms")
     app_left = (app.join(matched.select(F.col("app_pay_id").alias("pay_id")), "pay_id", "left_anti")

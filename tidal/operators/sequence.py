@@ -5,7 +5,8 @@ order. A window partitioned only by key sends a hot key to a single task, and an
 unpartitioned window sends everything there. These operators cut the order column
 into *sequence blocks* of bounded size instead:
 
-1. a scalar pre-pass (min, max, count of the order column) fixes equal-width blocks;
+1. a pre-pass cuts the order column into equal-width blocks and cuts stretches that hold
+   too many rows again, so that a block's rows are bounded however ids are spread;
 2. the exact order-dependent value is computed inside each ``(key, block)`` group,
    whose size is bounded by the block size however hot the key is;
 3. each group's total goes into a small per-block table (one row per key and block),
@@ -26,33 +27,71 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 _BLK = "_seq_blk"
+#: Block numbers are the stretch number times this, plus the block within the stretch.
+_STRETCH = 1 << 40
 
 
 @dataclass(frozen=True)
 class BlockPlan:
-    lo: int
-    width: int
+    """``stretches`` of the order column as (first value, block width), ascending; about ``blocks`` blocks hold ``rows``."""
+    stretches: tuple[tuple[int, int], ...]
     blocks: int
     rows: int
 
 
 def plan_blocks(df: DataFrame, order_col: str, block_rows: int = DEFAULT_BLOCK_ROWS,
                 min_blocks: int | None = None) -> BlockPlan:
-    """Equal-width blocks over the order column holding about ``block_rows`` rows each."""
+    """Blocks over the order column of about ``block_rows`` rows each, and at most twice the mean.
+
+    Only rows that share one order value can't be cut. Ids spread evenly need one count; each
+    further pass at least halves the blocks of a crowded stretch.
+    """
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(order_col).alias("n")).first()
     if row is None or row["n"] == 0:
-        return BlockPlan(0, 1, 1, 0)
+        return BlockPlan(((0, 1),), 1, 0)
     if min_blocks is None:
         min_blocks = 4 * df.sparkSession.sparkContext.defaultParallelism
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     blocks = max(1, min(n, max(math.ceil(n / block_rows), min_blocks)))
-    width = (hi - lo) // blocks + 1
-    return BlockPlan(lo, width, blocks, n)
+    mean = math.ceil(n / blocks)
+    stretches = {lo: (hi - lo) // blocks + 1}
+    while True:
+        plan = BlockPlan(tuple(sorted(stretches.items())), blocks, n)
+        crowded = (df.where(F.col(order_col).isNotNull()).groupBy(block_of(order_col, plan).alias("b"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
+                     .where((F.col("n") > 2 * mean) & (F.col("lo") < F.col("hi"))).orderBy("b").collect())
+        if not crowded:
+            return plan
+        for run in _neighbours(crowded):
+            number, last = divmod(run[-1]["b"], _STRETCH)
+            start, width = plan.stretches[number]
+            after = start + (last + 1) * width
+            if number + 1 == len(plan.stretches) or after < plan.stretches[number + 1][0]:
+                stretches.setdefault(after, width)
+            first, end = int(run[0]["lo"]), int(run[-1]["hi"])
+            stretches[first] = (end - first) // math.ceil(sum(r["n"] for r in run) / mean) + 1
+
+
+def _neighbours(blocks: list) -> list[list]:
+    """Blocks in order, grouped into runs of adjacent numbers."""
+    runs: list[list] = []
+    for block in blocks:
+        if runs and runs[-1][-1]["b"] + 1 == block["b"]:
+            runs[-1].append(block)
+        else:
+            runs.append([block])
+    return runs
 
 
 def block_of(order_col: str, plan: BlockPlan) -> Column:
-    return F.expr(f"(`{order_col}` - ({plan.lo})) div {plan.width}")
+    """Block number of each row; numbers rise with the order column but leave gaps."""
+    def within(number: int) -> str:
+        start, width = plan.stretches[number]
+        return f"{number * _STRETCH}L + (`{order_col}` - ({start})) div {width}"
+    cases = " ".join(f"WHEN `{order_col}` >= {plan.stretches[i][0]} THEN {within(i)}"
+                     for i in range(len(plan.stretches) - 1, 0, -1))
+    return F.expr(f"CASE {cases} ELSE {within(0)} END" if cases else within(0))
 
 
 def with_blocks(df: DataFrame, order_col: str, plan: BlockPlan) -> DataFrame:

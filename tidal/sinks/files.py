@@ -13,8 +13,11 @@ def write_text_lines(df: DataFrame, path: str, value_col: str = "value", mode: s
 
 def write_bucketed_lines(df: DataFrame, path: str, bucket_col: str = "bucket", value_col: str = "value",
                          mode: str = "errorifexists") -> None:
-    """Write lines as text into one ``<bucket_col>=<value>`` folder per bucket, in one pass."""
-    (df.select(F.col(value_col).alias("value"), F.col(bucket_col))
+    """Write lines as text into one ``<bucket_col>=<value>`` folder per bucket.
+
+    Rows are first gathered by bucket, with busy buckets split, so that a bucket gets few files.
+    """
+    (df.select(F.col(value_col).alias("value"), F.col(bucket_col)).hint("rebalance", bucket_col)
        .write.mode(mode).option("lineSep", "\n").partitionBy(bucket_col).text(path))
 
 

@@ -9,8 +9,8 @@ task resends its chunks, which is safe because indexing by id is idempotent.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +23,20 @@ def documents(df: DataFrame, index: str, text_col: str = "value") -> DataFrame:
         F.lit(index).alias("index"), "id", F.struct(F.col("id").alias("data")).alias("source"))
 
 
-def bulk_body(rows: Iterable) -> str:
-    """Newline-delimited bulk request: an index action then the document source, per row."""
-    parts = []
-    for row in rows:
-        parts.append(json.dumps({"index": {"_index": row["index"], "_id": row["id"]}}, ensure_ascii=False))
-        parts.append(json.dumps({"data": row["source"]["data"]}, ensure_ascii=False))
-    return "\n".join(parts) + "\n"
+def bulk_lines(docs: DataFrame) -> DataFrame:
+    """Per document its ``index`` and ``line``: the index action and the source, each ended by a newline."""
+    action = F.to_json(F.struct(F.struct(F.col("index").alias("_index"), F.col("id").alias("_id")).alias("index")))
+    return docs.select("index", F.concat(action, F.lit("\n"), F.to_json("source"), F.lit("\n")).alias("line"))
 
 
 def send_documents(docs: DataFrame, sender: Callable[[str, int, int, str], None], chunk: int = 500) -> None:
     """Send documents in bulk requests: ``sender(index, partition, chunk_no, body)`` per chunk."""
-    def send_partition(pid_rows):
+    def send_partition(rows):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        buf, n = [], 0
-        for row in pid_rows:
-            buf.append(row)
-            if len(buf) >= chunk:
-                sender(row["index"], pid, n, bulk_body(buf))
-                buf, n = [], n + 1
-        if buf:
-            sender(buf[0]["index"], pid, n, bulk_body(buf))
-    docs.foreachPartition(send_partition)
+        for n in count():
+            part = list(islice(rows, chunk))
+            if not part:
+                return
+            sender(part[0]["index"], pid, n, "".join(row["line"] for row in part))
+    bulk_lines(docs).foreachPartition(send_partition)

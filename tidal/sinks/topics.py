@@ -34,5 +34,11 @@ def kafka_writer(records: DataFrame, servers: str, options: dict | None = None)
 
 
 def distinct_records(delivered: DataFrame) -> DataFrame:
-    """A reader's view of a topic that drops repeated record ids (first copy kept)."""
-    return delivered.dropDuplicates(["topic", "line_id"])
+    """A reader's view of a topic that keeps one record of each ``record_id`` header, added as text.
+
+    Needs only a broker's columns. Records without the header are all kept.
+    """
+    header = F.get(F.filter("headers", lambda h: h["key"] == "record_id"), F.lit(0))
+    named = delivered.withColumn("record_id", F.decode(header["value"], "UTF-8"))
+    return (named.where(F.col("record_id").isNotNull()).dropDuplicates(["record_id"])
+                 .unionByName(named.where(F.col("record_id").isNull())))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidal.sinks.topics import distinct_records
+
 
 def decode_lines(messages: DataFrame, skip_null: bool = False) -> DataFrame:
     """``value`` of each message as text (column ``value``)."""
@@ -21,9 +23,10 @@ def decode_lines(messages: DataFrame, skip_null: bool = False) -> DataFrame:
 
 def kafka_lines(spark: SparkSession, servers: str, topic: str, group: str, starting: str = "latest",
                 skip_null: bool = False, options: dict | None = None) -> DataFrame:
+    """Text of the topic's messages; a message delivered again (equal ``record_id`` header) is dropped."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
                    .option("subscribe", topic).option("startingOffsets", starting)
-                   .option("groupIdPrefix", group))
+                   .option("groupIdPrefix", group).option("includeHeaders", "true"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return decode_lines(reader.load(), skip_null)
+    return decode_lines(distinct_records(reader.load()), skip_null)

@@ -21,14 +21,15 @@ class BatchTable:
     """A folder of ``batch=<id>`` parquet sub-folders, one per micro-batch."""
     path: str
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+    def write(self, df: DataFrame, batch_id: int, by: tuple[str, ...] = ()) -> None:
+        """Store the rows of a batch, in sub-folders of the columns ``by``."""
+        df.write.mode("overwrite").partitionBy(*by).parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """All batches, with a ``batch`` column; empty (with ``batch``) when nothing was written."""
+        numbered = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long")).schema
         try:
-            return spark.read.schema(schema).option("basePath", self.path).parquet(f"{self.path}/batch=*") \
-                .withColumn("batch", F.col("batch").cast("long"))
+            return spark.read.schema(numbered).option("basePath", self.path).parquet(f"{self.path}/batch=*")
         except Exception as exc:  # the folder does not exist yet
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
