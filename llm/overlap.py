@@ -221,7 +221,8 @@ def link(docs: DataFrame) -> DataFrame:
     texts link; rows that repeat a doc_id come back as often. Other columns are ignored.
     """
     sets = saved(describe(docs), "sets")
-    reps = sets.groupBy("digest").agg(F.min("doc_id").alias("rep"))
+    # Read back, so that the join below is free to split the rows of a text with very many copies.
+    reps = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("rep")), "reps")
     members = saved(sets.drop("bands").join(reps, "digest").select(
         "doc_id", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("rep")).otherwise(F.col("doc_id")).alias("rep")),
         "members")
