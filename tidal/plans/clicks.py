@@ -149,6 +149,11 @@ def top_user_running(spark: SparkSession, folder: str) -> DataFrame:
     return running_leader(running_user_counts(log, "user_clicks", plan, keep_block=True), plan)
 
 
+def run_top_user(spark: SparkSession, folder: str, out_path: str, mode: str = "errorifexists") -> None:
+    """The whole leader job: write the leader after each click as parquet."""
+    top_user_running(spark, folder).write.mode(mode).parquet(out_path)
+
+
 def leader_of(counts: DataFrame) -> DataFrame:
     """The user with the highest count, ties to the larger reaching click; no row if empty."""
     best = counts.agg(F.max(F.struct(F.col("clicks").alias("c"), F.col("last_click_id").alias("at"),

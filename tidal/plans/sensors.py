@@ -23,6 +23,13 @@ def sensor_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return parse_sensor_lines(sensor_lines(spark, folder))[1]
 
 
+def run_sensor_parse(spark: SparkSession, folder: str, readings_path: str, rejects_path: str,
+                     mode: str = "errorifexists") -> None:
+    """The whole parsing job: write the readings, and the lines that do not parse with a reason."""
+    sensor_parse(spark, folder).write.mode(mode).parquet(readings_path)
+    sensor_rejects(spark, folder).write.mode(mode).parquet(rejects_path)
+
+
 def render_sensor_records(spark: SparkSession, folder: str) -> DataFrame:
     readings = sensor_parse(spark, folder)
     return readings.select("line_id", sensor_text(F.col("id"), F.col("ts"), F.col("vc")).alias("text"))

@@ -137,9 +137,10 @@ def wallet_margin_fold(spark: SparkSession, folder: str, rates: Rates = DEFAULT_
     return fold_trace(kept, "line_id", "balance", "fold", rates)
 
 
-def run_margin_fold(spark: SparkSession, folder: str, recharges_path: str, folds_path: str,
+def run_margin_fold(spark: SparkSession, folder: str, recharges_path: str, folds_path: str, rejects_path: str,
                     rates: Rates = DEFAULT_RATES, mode: str = "errorifexists") -> None:
-    """The whole fold job: write the kept recharge rows, then the fold after each of them."""
+    """The whole fold job: write the lines set aside, the kept recharge rows, then the fold after each of them."""
+    changelog_rejects(spark, folder).write.mode(mode).parquet(rejects_path)
     kept = cl.wallet_recharges(coin_lines(spark, folder))
     kept.write.mode(mode).parquet(recharges_path)
     emitted = spark.read.parquet(recharges_path).select("line_id", "balance")
