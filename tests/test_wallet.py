@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from helpers import write_tables
 from tidal.functions.margin import fold_lookback, margin_factor, margin_py
+from tidal.operators.fold import fold_chains
 from tidal.plans import wallet
 
 
@@ -136,3 +138,14 @@ def test_change_record_text(spark, tmp_path):
 def test_number_lines(spark):
     from tidal.sources.generate import number_lines
     assert [r.value for r in number_lines(spark, 3).collect()] == ["Number:0", "Number:1", "Number:2"]
+
+
+def test_chains_equal_the_serial_fold_wherever_rows_are_cut():
+    values = np.random.default_rng(3).standard_normal(700) * 1e6
+    serial = [values[0]]
+    for v in values[1:]:
+        serial.append(margin_py(serial[-1]) + margin_py(v))
+    depth = fold_lookback(1e8)
+    for cut in (1, 60, depth - 1, depth, 400):
+        known = values[max(0, cut - depth + 1):]
+        assert [*fold_chains(values[:cut], 0, depth), *fold_chains(known, min(cut, depth - 1), depth)] == serial

@@ -7,8 +7,8 @@ and the largest balance present. Each output therefore needs only its last ``dep
 balances:
 
 * per-row trace: rows get a dense index, are cut into index blocks, and each block
-  also receives the ``depth - 1`` rows before it (a halo); each block is then folded
-  by one serial pass over its sorted rows, started at its halo;
+  also receives the ``depth - 1`` rows before it (a halo); the sorted rows of a block
+  are then folded as many short chains stepped together;
 * final value: a distributed top-``depth`` by order (TakeOrderedAndProject);
 * per key: a per-key top-``depth`` whose limit runs before the shuffle
   (WindowGroupLimit), so a hot key ships at most ``depth`` rows per map task.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -31,18 +32,41 @@ def lookback_for(df: DataFrame, value_col: str, rates: Rates = DEFAULT_RATES) ->
     return fold_lookback(float(top) if top is not None else 0.0, rates)
 
 
-def _scan_blocks(value_col: str, out_col: str, rates: Rates):
-    """Serial fold over rows sorted by (block, index); the halo rows of a block start its chain."""
+def fold_chains(values: np.ndarray, skip: int, depth: int, rates: Rates = DEFAULT_RATES) -> np.ndarray:
+    """The fold after each of ``values`` from place ``skip`` on.
+
+    The places are cut into chains of ``depth`` rows that are stepped together, each from
+    ``depth - 1`` rows before its first place, or from the first value where there are fewer.
+    """
+    chains = -(-(len(values) - skip) // depth)
+    places = skip + depth * np.arange(chains) - (depth - 1)
+    terms = margin_py(values, rates)
+    acc, folds = values[np.maximum(places, 0)], np.empty((chains, depth))
+    for step in range(2 * depth - 1):
+        if step:
+            at = np.clip(places + step, 0, len(values) - 1)
+            acc = np.where(at > 0, margin_py(acc, rates) + terms[at], values[0])
+        if step >= depth - 1:
+            folds[:, step - depth + 1] = acc
+    return folds.ravel()[:len(values) - skip]
+
+
+def _scan_blocks(value_col: str, out_col: str, rates: Rates, depth: int):
+    """Folds over rows sorted by (block, index); a block starts with its halo rows."""
     def scan(batches):
-        block, acc = None, None
+        block, before = None, np.empty(0)
         for pdf in batches:
-            folds = []
-            for b, x in zip(pdf["_fb"].tolist(), pdf[value_col].tolist()):
-                if b != block:
-                    block, acc = b, x
-                else:
-                    acc = margin_py(acc, rates) + margin_py(x, rates)
-                folds.append(acc)
+            blocks, values = pdf["_fb"].to_numpy(), pdf[value_col].to_numpy(float)
+            starts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+            folds = np.empty(len(blocks))
+            for low, high in zip(starts, starts[1:]):
+                if low == high:
+                    continue
+                if blocks[low] != block:
+                    block, before = blocks[low], np.empty(0)
+                known = np.concatenate([before, values[low:high]])
+                folds[low:high] = fold_chains(known, len(before), depth, rates)
+                before = known[-(depth - 1):]
             out = pdf.assign(**{out_col: folds})
             yield out[~out["_halo"]].drop(columns=["_fb", "_halo", "_idx"])
     return scan
@@ -54,10 +78,9 @@ def fold_trace(kept: DataFrame, order_col: str, value_col: str, out_col: str = "
     """One row per input row with the fold after it, in order of ``order_col`` (unique).
 
     Rows are numbered densely and cut into index blocks of at least ``depth`` rows; each
-    block also receives the ``depth - 1`` rows before it. A block's chain is seeded with
-    its first halo row and folded serially (one pass over the sorted block, O(1) per
-    row); after ``depth - 1`` steps the seed can no longer change a bit, so every row's
-    value equals the full serial fold.
+    block also receives the ``depth - 1`` rows before it. A sorted block is folded as many
+    short chains at once, each seeded ``depth - 1`` rows early; after so many steps the
+    seed can no longer change a bit, so every row's value equals the full serial fold.
     """
     depth = depth or lookback_for(kept, value_col, rates)
     plan = plan_blocks(kept, order_col, block_rows)
@@ -70,7 +93,7 @@ def fold_trace(kept: DataFrame, order_col: str, value_col: str, out_col: str = "
     schema = StructType([f for f in both.schema.fields if f.name not in ("_fb", "_halo", "_idx")]
                         + [StructField(out_col, DoubleType())])
     return (both.repartition("_fb").sortWithinPartitions("_fb", "_idx")
-                .mapInPandas(_scan_blocks(value_col, out_col, rates), schema))
+                .mapInPandas(_scan_blocks(value_col, out_col, rates, depth), schema))
 
 
 def fold_final(kept: DataFrame, order_col: str, value_col: str, rates: Rates = DEFAULT_RATES,
