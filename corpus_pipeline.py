@@ -18,8 +18,8 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by near-equal texts, the one with the smallest doc_id."""
-    return overlap.keep_one(docs)
+    """Of documents linked by an overlap of 80 % of their five-word shingles, the one with the smallest doc_id."""
+    return overlap.keep_one(docs, length=5, percent=80)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """N-gram Jaccard join with signature trees.
 
-Documents link when their sets of four-word shingles overlap by 85 % or more. Equal sets form one
-class and are joined once. Sets that agree in a band of minimum hashes fall into one cluster, and
+Documents link when their sets of shingles overlap by a given percentage or more, by default 85 %
+of four-word shingles. Equal sets form one class and are joined once. Sets that agree in a band of minimum hashes fall into one cluster, and
 each cluster is searched exactly: a tree over its documents holds OR-combined token bitmaps and
 size ranges, and a walk over pairs of nodes skips those whose overlap can't be large enough or
 whose documents are already connected.
 
-A pair at the limit shares none of the bands with a probability below 1e-12 (BANDS, ROWS), less
-than that of two texts sharing a 64-bit hash; pairs above the limit are safer still.
+There are as many bands as it takes for a pair at the limit to share none of them with a
+probability of at most MISSED; pairs above the limit are safer still.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,8 @@ from llm.common import BLANK, components, let, saved, table
 
 SHINGLE = 4
 PERCENT = 85
-BANDS, ROWS = 58, 6
+ROWS = 6
+MISSED = 1.2e-12
 #: A task searches at most about twice so many shingles; larger clusters are split into parts that meet pairwise.
 PART_SHINGLES = 2_000_000
 LEAF = 16
@@ -43,26 +45,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """The sorted set of shingle hashes; a text of fewer words than a shingle is one."""
+def shingles(words: np.ndarray, length: int = SHINGLE) -> np.ndarray:
+    """The sorted set of hashes of ``length`` words in a row; a text of fewer words is one shingle."""
     if not len(words):
         return np.empty(0, np.uint64)
-    n = max(len(words) - SHINGLE + 1, 1)
+    n = max(len(words) - length + 1, 1)
     found = np.zeros(n, np.uint64)
-    for k in range(min(SHINGLE, len(words))):
+    for k in range(min(length, len(words))):
         found = mix(found + words[k:k + n] + np.uint64(k + 1))
     return np.unique(found)
 
 
-def bands(tokens: np.ndarray) -> np.ndarray:
-    """One hash for every ROWS minimum hashes of the set."""
+def bands_for(percent: int) -> int:
+    """How many bands miss a pair that overlaps by ``percent`` with a probability of at most MISSED."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** ROWS)) if percent < 100 else 1
+
+
+def bands(tokens: np.ndarray, count: int) -> np.ndarray:
+    """``count`` hashes, each of ROWS minimum hashes of the set."""
     random = np.random.default_rng(5)
-    factors = random.integers(1 << 31, size=BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    least, short = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32), (mix(tokens) >> np.uint64(32)).astype(np.uint32)
+    factors = random.integers(1 << 31, size=count * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    least, short = np.full(count * ROWS, 0xFFFFFFFF, np.uint32), (mix(tokens) >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), 256):
         least = np.minimum(least, (short[at:at + 256, None] * factors).min(0))
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+    keys = np.arange(1, count + 1, dtype=np.uint64)
+    for column in least.reshape(count, ROWS).T:
         keys = mix(keys + column)
     return keys.view(np.int64)
 
@@ -74,19 +81,21 @@ def lists(column: pa.Array) -> Iterator[np.ndarray]:
     return (values[low:high] for low, high in zip(ends[:-1], ends[1:]))
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Per document (doc_id long, text): n_shingles, a digest of its set, half the digest as a number, the set's bands."""
+    count = bands_for(percent)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
-                found = [shingles(words) for words in lists(batch.column(1))]
+                found = [shingles(words, length) for words in lists(batch.column(1))]
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array([len(s) for s in found], pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()),
-                    pa.array([bands(s) if len(s) else None for s in found], pa.list_(pa.int64()))],
+                    pa.array([bands(s, count) if len(s) else None for s in found], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "digest", "node", "bands"])
         pa.default_memory_pool().release_unused()
 
@@ -97,7 +106,8 @@ def describe(docs: DataFrame) -> DataFrame:
 class Tree:
     """Nodes over documents in order of size: OR of their bitmaps, range of their sizes, most bits lost to collisions."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
         self.order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
         self.sets = [sets[k] for k in self.order]
         self.sizes = np.array([len(s) for s in self.sets])
@@ -131,31 +141,31 @@ class Tree:
 
     def may_link(self, a: tuple[int, int], b: tuple[int, int]) -> bool:
         """Whether the largest possible overlap between two nodes is enough for their smallest documents."""
-        if 100 * self.sizes[a[1] - 1] < PERCENT * self.sizes[b[0]]:
+        if 100 * self.sizes[a[1] - 1] < self.percent * self.sizes[b[0]]:
             return False
         common = int(np.bitwise_count(self.combined(*a) & self.combined(*b)).sum())
         most = common + min(self.lost[a[0]:a[1]].max(), self.lost[b[0]:b[1]].max())
-        return enough(most, self.sizes[a[0]] + self.sizes[b[0]])
+        return enough(most, self.sizes[a[0]] + self.sizes[b[0]], self.percent)
 
 
-def enough(overlap, total):
-    """Whether an overlap is PERCENT of the union, of sets whose sizes sum to ``total``."""
-    return 100 * overlap >= PERCENT * (total - overlap)
+def enough(overlap, total, percent: int = PERCENT):
+    """Whether an overlap is ``percent`` of the union, of sets whose sizes sum to ``total``."""
+    return 100 * overlap >= percent * (total - overlap)
 
 
-def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links between the sets, as few as connect all that are connected."""
-    tree, found = Tree(sets), []
+    tree, found = Tree(sets, percent), []
     root = np.arange(len(sets))  # the component of each document, by its place in the tree
 
     def leaves(a, b) -> None:
         common = np.bitwise_count(tree.bits[a[0]:a[1], None] & tree.bits[None, b[0]:b[1]]).sum(2, dtype=np.int64)
         common += np.minimum(tree.lost[a[0]:a[1], None], tree.lost[None, b[0]:b[1]])
         total = tree.sizes[a[0]:a[1], None] + tree.sizes[None, b[0]:b[1]]
-        for i, j in np.argwhere(enough(common, total)).tolist():
+        for i, j in np.argwhere(enough(common, total, percent)).tolist():
             x, y = a[0] + i, b[0] + j
             if root[x] != root[y] and (tree.exact or enough(
-                    len(np.intersect1d(tree.sets[x], tree.sets[y], assume_unique=True)), total[i, j])):
+                    len(np.intersect1d(tree.sets[x], tree.sets[y], assume_unique=True)), total[i, j], percent)):
                 found.append((tree.order[x], tree.order[y]))
                 root[root == root[y]] = root[x]
 
@@ -214,13 +224,14 @@ def sift(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(passes(place))
 
 
-def link(docs: DataFrame) -> DataFrame:
+def link(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per document (doc_id, text): n_shingles and component_id, the smallest doc_id reachable by links.
 
+    Texts link whose sets of ``length``-word shingles overlap by ``percent`` of their union or more.
     Texts without a word (null, empty, blank) have no shingles and are their own component. Equal
     texts link; rows that repeat a doc_id come back as often. Other columns are ignored.
     """
-    sets = saved(describe(docs), "sets")
+    sets = saved(describe(docs, length, percent), "sets")
     # Read back, so that the join below is free to split the rows of a text with very many copies.
     reps = saved(sets.groupBy("digest").agg(F.min("doc_id").alias("rep")), "reps")
     members = saved(sets.drop("bands").join(reps, "digest").select(
@@ -231,7 +242,8 @@ def link(docs: DataFrame) -> DataFrame:
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id")
         ids = rows["id"].tolist()
-        pairs = spanning_links([shingles(np.asarray(words).astype(np.int64).view(np.uint64)) for words in rows["words"]])
+        sets = [shingles(np.asarray(words).astype(np.int64).view(np.uint64), length) for words in rows["words"]]
+        pairs = spanning_links(sets, percent)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in pairs], columns=["a", "b"], dtype="int64")
 
     meets = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
@@ -245,9 +257,9 @@ def link(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``docs`` without the documents that link to one of a smaller doc_id, with all other rows and columns."""
-    gone = saved(link(docs).where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "gone")
+    gone = saved(link(docs, length, percent).where("component_id != doc_id").select(F.col("doc_id").alias("_gone")).distinct(), "gone")
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 

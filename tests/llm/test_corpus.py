@@ -66,6 +66,17 @@ def test_near_duplicates_match_brute_force(docs, rows, none):
     assert overlap.link(none).count() == 0
 
 
+def test_near_duplicates_at_other_limits(spark):
+    words = [f"w{k}" for k in range(100)]
+    changed = [w if k not in (30, 70) else "new" for k, w in enumerate(words)]
+    further = [w if k not in (20, 50, 80) else "new" for k, w in enumerate(words)]
+    pair = spark.createDataFrame([(k, " ".join(t), None, "s", 0) for k, t in enumerate((words, changed, further))], DOCS)
+    assert overlap.keep_one(pair).count() == 3
+    assert {r.doc_id for r in overlap.keep_one(pair, length=5, percent=80).collect()} == {0, 2}
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, pair, "").collect()} == {0, 2}
+    assert overlap.bands_for(85) == 58 and overlap.bands_for(80) > 58
+
+
 def test_signature_tree_finds_every_link():
     rng = np.random.default_rng(0)
     base = [rng.integers(1 << 60, size=n).astype(np.uint64) for n in (30, 100, 400)]
