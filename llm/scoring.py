@@ -14,15 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import table
+from llm.common import saved, table
 from llm.text import code_points
 
 #: Distinct symbols of both models: the most frequent characters, and one for all others and text ends.
 SYMBOLS = 128
 #: How many observations the next lower order counts for.
 BACK_OFF = 5.0
-#: At most so many documents make up the target model.
-TARGETS = 20_000
 
 
 class Vocabulary:
@@ -79,19 +77,22 @@ def differences(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     return vocabulary, (log_chances(counts[1]) - log_chances(counts[0])).astype(np.float32)
 
 
-def score(docs: DataFrame, target_ids: DataFrame, most: int = TARGETS) -> DataFrame:
+def marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``docs`` with a column target: whether their doc_id is in ``target_ids`` (doc_id)."""
+    wanted = saved(target_ids.select(F.col("doc_id").alias("_id")).distinct(), "targets")
+    return docs.join(wanted, F.col("doc_id") == F.col("_id"), "left") \
+        .withColumn("target", F.col("_id").isNotNull()).drop("_id")
+
+
+def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Per document (doc_id, text): n_tokens and score, higher the more it resembles the target documents.
 
-    ``target_ids`` (doc_id) names them; of more than ``most``, those first by a hash are taken, so
-    that the list can be sent to every task and texts stay where they are. The other model counts
-    all documents. Null and empty texts have no tokens and score 0. Repeated rows are scored and
+    ``target_ids`` (doc_id) names them, and all of them are counted. The other model counts all
+    documents. Null and empty texts have no tokens and score 0. Repeated rows are scored and
     counted each; other columns are ignored.
     """
-    wanted = target_ids.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(most)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = rows.join(F.broadcast(wanted), F.col("doc_id") == F.col("_id"), "left") \
-        .select("text", F.col("_id").isNotNull().alias("target"))
-    shared = docs.sparkSession.sparkContext.broadcast(differences(marked))  # 4 bytes a trigram
+    shared = docs.sparkSession.sparkContext.broadcast(differences(marked(rows, target_ids).select("text", "target")))  # 4 bytes a trigram
 
     @F.pandas_udf("n_tokens long, score double")
     def gain(texts: pd.Series) -> pd.DataFrame:

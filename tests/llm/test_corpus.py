@@ -211,6 +211,11 @@ def test_target_texts_score_higher(spark, docs):
     assert min(got[i] for i in range(21, 40, 2)) > max(got[i] for i in range(20, 40, 2)) and got[99] == 0
 
 
+def test_every_target_text_is_counted(spark):
+    many = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    assert scoring.marked(many, many.where("doc_id > 0")).where("target").count() == 24_999
+
+
 def test_personal_data(spark, none):
     # Addresses, numbers and keys made up for this test.
     text = "Mail bob.x@mail.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.0.0.1 not 10.0.0.999."
