@@ -1,8 +1,9 @@
 """Scoring documents by cross-entropy difference between two matched n-gram models.
 
-Both models are character trigram models with the same vocabulary, order and smoothing: one of the
-target texts, one of all texts, with its counts scaled to the target's total. A document's score is
-the mean over its characters of how much better the target model predicts them.
+Both models count the words and word pairs of whole texts: one those of the target texts, one those
+of all texts, with its counts scaled to the target's total. They share their vocabulary, every n-gram
+of the data, and their smoothing. A document's score is the mean over its n-grams of how much better
+the target model predicts them, with the document's own n-grams left out of both counts.
 """
 
 from __future__ import annotations
@@ -10,71 +11,64 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import saved, table
-from llm.text import code_points
+from llm.common import BLANK, saved, table
+from llm.overlap import lists, mix, word_hashes
 
-#: Distinct symbols of both models: the most frequent characters, and one for all others and text ends.
-SYMBOLS = 128
-#: How many observations the next lower order counts for.
-BACK_OFF = 5.0
+#: Added to every count, so that an n-gram one model has not seen gets a chance too.
+SMOOTHING = 0.5
 
 
-class Vocabulary:
-    def __init__(self, characters: list[int]):
-        self.codes = np.sort(np.array(characters, np.uint32))
+def grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and word pairs of a text of hashed words, as hashes, and how often each occurs."""
+    return np.unique(np.r_[mix(words), mix(mix(words[:-1]) + words[1:])], return_counts=True)
 
-    def symbols(self, text: str) -> np.ndarray:
-        """Symbols 1.. of known characters, 0 of others; two 0 stand before the text."""
-        codes = code_points(text)
-        at = np.searchsorted(self.codes, codes)
-        known = self.codes[np.minimum(at, len(self.codes) - 1)] == codes if len(self.codes) else np.zeros(len(codes), bool)
-        return np.r_[0, 0, np.where(known, at + 1, 0)]
 
-    def trigrams(self, text: str) -> np.ndarray:
-        s = self.symbols(text)
-        return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+def per_document(docs: DataFrame) -> DataFrame:
+    """The n-grams (doc, gram, n, target) of each of ``docs`` (doc, words, target)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                found = [grams(words) for words in lists(batch.column(1))]
+                sizes = [len(g) for g, _ in found]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
+                    pa.array(np.concatenate([g for g, _ in found]).view(np.int64)),
+                    pa.array(np.concatenate([n for _, n in found]).astype(np.int32)),
+                    pa.array(np.repeat(batch.column(2).to_numpy(zero_copy_only=False), sizes))],
+                    names=["doc", "gram", "n", "target"])
+        pa.default_memory_pool().release_unused()
 
+    return docs.mapInArrow(count, "doc long, gram long, n int, target boolean")
 
-def tally(docs: DataFrame, cells_of, cells: int) -> DataFrame:
-    """Occurrences (cell, n, n_target) of ``cells_of(text)``, below ``cells``, over all of ``docs`` (text, target).
 
-    Each task adds up what it has read, then counts are summed by cell.
+def tally(docs: DataFrame) -> DataFrame:
+    """Occurrences (gram, n_all, n_target) over ``docs`` (doc, words, target) of n-grams in two documents or more.
+
+    Without a document's own, both counts of an n-gram that no other has are zero, so it adds nothing to a score.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, cells), np.int64)
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"]):
-                found, times = np.unique(cells_of(text), return_counts=True)
-                total[int(target), found] += times
-        seen = np.flatnonzero(total.any(0))
-        yield pd.DataFrame({"cell": seen, "n": total[:, seen].sum(0), "n_target": total[1, seen]})
-
-    return docs.mapInPandas(count, "cell long, n long, n_target long") \
-        .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-
-
-def log_chances(counts: np.ndarray) -> np.ndarray:
-    """Log probability of every symbol after every pair, each order smoothed by the next lower one."""
-    cube = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    chances = np.full(SYMBOLS, 1 / SYMBOLS)
-    for own in (cube.sum((0, 1)), cube.sum(0), cube):
-        chances = (own + BACK_OFF * chances) / (own.sum(-1, keepdims=True) + BACK_OFF)
-    return np.log(chances).ravel()
-
-
-def differences(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The shared vocabulary and, by trigram, the target model's gain over the other, from all of ``docs``."""
-    letters = tally(docs, code_points, 0x110000)
-    vocabulary = Vocabulary([r["cell"] for r in letters.orderBy(F.col("n").desc(), "cell").limit(SYMBOLS - 1).collect()])
-    sums = tally(docs, vocabulary.trigrams, SYMBOLS ** 3).toPandas()  # at most SYMBOLS ** 3 rows
-    counts = np.zeros((2, SYMBOLS ** 3))
-    counts[:, sums["cell"].to_numpy(int)] = sums[["n", "n_target"]].to_numpy(float).T
-    counts[0] *= counts[1].sum() / max(counts[0].sum(), 1)
-    return vocabulary, (log_chances(counts[1]) - log_chances(counts[0])).astype(np.float32)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 2500):
+                batch = whole.slice(start, 2500)
+                found = [grams(words) for words in lists(batch.column(1))]
+                marks = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), [len(g) for g, _ in found])
+                known, at, held = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True, return_counts=True)
+                times = np.concatenate([n for _, n in found])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(known.view(np.int64)), pa.array(held),
+                    pa.array(np.bincount(at, times, len(known)).astype(np.int64)),
+                    pa.array(np.bincount(at, times * marks, len(known)).astype(np.int64))],
+                    names=["gram", "docs", "n_all", "n_target"])
+        pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(count, "gram long, docs long, n_all long, n_target long").groupBy("gram") \
+        .agg(F.sum("docs").alias("docs"), F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")) \
+        .where("docs > 1").drop("docs")
 
 
 def marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -85,22 +79,27 @@ def marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
 
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Per document (doc_id, text): n_tokens and score, higher the more it resembles the target documents.
+    """Per document (doc_id, text): n_tokens, its words, and score, higher the more it resembles the target documents.
 
-    ``target_ids`` (doc_id) names them, and all of them are counted. The other model counts all
-    documents. Null and empty texts have no tokens and score 0. Repeated rows are scored and
-    counted each; other columns are ignored.
+    ``target_ids`` (doc_id) names them. Texts without a word (null, empty, blank) have no tokens and
+    score 0. Repeated rows are scored and counted each; other columns are ignored.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(differences(marked(rows, target_ids).select("text", "target")))  # 4 bytes a trigram
-
-    @F.pandas_udf("n_tokens long, score double")
-    def gain(texts: pd.Series) -> pd.DataFrame:
-        vocabulary, gains = shared.value
-        found = [(len(t), float(gains[vocabulary.trigrams(t)].mean(dtype=float)) if t else 0.0) for t in texts]
-        return pd.DataFrame(found, columns=["n_tokens", "score"])
-
-    return rows.select("doc_id", gain("text").alias("s")).select("doc_id", "s.n_tokens", "s.score")
+    texts = marked(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), target_ids) \
+        .select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), word_hashes(F.col("text")).alias("words"), "target")
+    rows = saved(texts.groupBy("doc_id", "doc", "target", F.size("words").cast("long").alias("n_tokens"))
+                 .agg(F.count("*").cast("int").alias("times")), "rows")
+    n_grams = F.greatest(2 * F.col("n_tokens") - 1, F.lit(0)) * F.col("times")
+    every, wanted = rows.agg(F.sum(n_grams), F.sum(F.when(F.col("target"), n_grams))).first()
+    scale = (wanted or 0) / max(every or 0, 1)
+
+    words = texts.select("doc", "words", "target")
+    in_target = F.col("n_target") - F.when(F.col("target"), F.col("n")).otherwise(0) + SMOOTHING
+    in_all = (F.col("n_all") - F.col("n")) * F.lit(scale) + SMOOTHING
+    sums = per_document(words).join(tally(words), "gram") \
+        .groupBy("doc").agg(F.sum(F.col("n") * F.log(in_target / in_all)).alias("gain"))
+    return rows.join(sums, "doc", "left") \
+        .select("doc_id", "n_tokens", F.coalesce(F.try_divide("gain", n_grams), F.lit(0.0)).alias("score"),
+                F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy")).drop("_copy")
 
 
 def score_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,6 +211,17 @@ def test_target_texts_score_higher(spark, docs):
     assert min(got[i] for i in range(21, 40, 2)) > max(got[i] for i in range(20, 40, 2)) and got[99] == 0
 
 
+def test_scores_tell_words_of_any_script_apart(spark):
+    latin = [(i, prose(i), None, None, 0) for i in range(300)]
+    topics = "река камень свет долина вода".split(), "налог закон рынок банк товар".split()
+    rows = latin + [(1000 + i, " ".join(random.Random(i).choices(topics[i % 2], k=40)), None, None, 0) for i in range(40)]
+    ids = spark.createDataFrame([(1000 + i,) for i in range(0, 20, 2)], "doc_id long")
+    got = scoring.score(spark.createDataFrame(rows + rows[-1:], DOCS), ids).collect()
+    scores = {r.doc_id: r.score for r in got}
+    assert len(got) == 341 and all(r.n_tokens == 40 for r in got if r.doc_id >= 1000)
+    assert min(scores[1000 + i] for i in range(20, 40, 2)) > 1 > -0.1 > max(scores[1000 + i] for i in range(21, 40, 2))
+
+
 def test_every_target_text_is_counted(spark):
     many = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
     assert scoring.marked(many, many.where("doc_id > 0")).where("target").count() == 24_999
