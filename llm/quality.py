@@ -1,6 +1,7 @@
 """Quality rules: one table of thresholds compiled into a single Spark projection.
 
-All measures come from built-in functions over the whole text. A rule bounds the ratio of two
+All measures come from built-in functions over the whole text. Stop words count in any letter case, and
+only texts mostly in other scripts than theirs may go without. A rule bounds the ratio of two
 measures; a text is kept when it passes the base limits and every rule.
 """
 
@@ -11,12 +12,27 @@ from pyspark.sql import functions as F
 
 from llm.common import BLANK, let, table
 
-#: The most frequent function words of English, French, German and Spanish running text.
+#: The most frequent function words of running text in languages of Latin script, in lower case: English, French,
+#: German, Spanish, Italian, Portuguese, Dutch, Danish and Norwegian, Swedish, Finnish, Polish, Czech, Hungarian,
+#: Romanian, Turkish, Indonesian and Vietnamese.
 STOP_WORDS = (
     "a and are as at be but by for from in is it not of on or that the this to was were with "
     "au aux avec ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une "
     "als auf aus das dem den der die ein eine er für im ist mit nicht sich sie und von zu "
-    "al como con del el es las lo los más no para por se sin su una y"
+    "al como con del el es las lo los más no para por se sin su una y "
+    "che di è gli i non per più sono "
+    "ao com da do dos em mais não o os uma um "
+    "het een op te voor met niet zijn "
+    "og er det at på som til med ikke av "
+    "och att är för inte den ett "
+    "ja on ei että se oli mutta myös "
+    "w z na się nie do jest że to "
+    "je že v s ve pro ale "
+    "az és hogy nem egy is "
+    "și în cu nu pe care este "
+    "ve bir bu için ile da çok "
+    "yang dan di ini itu dengan untuk tidak "
+    "và là của có không được cho những một các"
 ).split()
 
 #: (rule, measure, divided by, at least, at most); a limit of None is open.
@@ -30,6 +46,8 @@ RULES = (
 #: So many words may go without a stop word.
 SHORT = 30
 WINDOW = 5
+#: Letters that the stop words are not written in.
+OTHER_SCRIPT = r"[\p{L}\p{M}&&[^\p{IsLatin}]]"
 
 
 def _repeated_words(words: Column) -> Column:
@@ -60,8 +78,9 @@ def measures(text: Column) -> Column:
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-            F.greatest(F.size(words) - SHORT, F.lit(0)).cast("long").alias("n_further_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.when(2 * F.regexp_count(text, F.lit(OTHER_SCRIPT)) > F.length(F.array_join(words, "")), 0)
+            .otherwise(F.greatest(F.size(words) - SHORT, F.lit(0))).cast("long").alias("n_further_words"),
             F.size(lines).cast("long").alias("n_lines"))
 
     words = F.filter(F.split(text, BLANK), lambda w: w != "")

@@ -113,6 +113,17 @@ def test_quality_measures(spark, none):
     assert quality.judge(none).count() == 0
 
 
+def test_clean_texts_of_any_script_are_kept(spark):
+    russian = ("Утром старый рыбак вышел к реке и долго смотрел на тёмную воду. Ветер гнал по небу низкие облака, а за лесом "
+               "уже слышался далёкий гром. Он проверил сети, сложил вёсла в лодку, закурил трубку и решил подождать, пока "
+               "гроза пройдёт стороной.")
+    dutch = ("Vroeg in de ochtend liep een oude visser naar het water. Hij keek lang naar de lucht en dacht dat het zou gaan "
+             "regenen. Toch nam hij zijn boot, legde het net erin en wachtte tot de wind ging liggen voor hij vertrok.")
+    texts = [russian, prose(4).upper(), dutch, " ".join(f"{k}{k * k}" for k in range(10, 60))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in quality.keep_good(rows).collect()} == {0, 1, 2}
+
+
 def test_packing_keeps_every_id(docs, rows, none):
     path = packing.default_tokenizer()
     long_text = prose(9, 6000) + " <|ENDOFTEXT|> ΣΑΣ é. it's 1.5, 中文..."
