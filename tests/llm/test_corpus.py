@@ -251,6 +251,17 @@ def test_personal_data(spark, none):
     assert privacy.find(none).count() == 0
 
 
+def test_numbers_without_a_plus_sign_are_redacted(spark):
+    # Phone, account and other numbers made up for this test.
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    known = [f"{prose(i, 9)} +1 ({digits(3)}) 555-{digits(4)} {prose(i, 9)} {digits(20)} {prose(i, 5)}" for i in range(300)]
+    new = ["we met at 1 (555) 555-0142 then", "ssn: 078-05-1120", "Account no. 12345678", "on 2024-05-17 12:30 it was 12345678901234567890"]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(known + new)], DOCS)
+    clean = {r.doc_id: r.text for r in privacy.redact(docs).collect()}
+    assert [clean[300 + i] for i in range(4)] == ["we met at <NUMBER> then", "ssn: <NUMBER>", "Account no. <NUMBER>", new[3]]
+
+
 def test_pipeline_runs(spark, docs, tmp_path):
     folder = os.path.join(str(tmp_path), "tables")
     docs.write.parquet(f"{folder}/documents.parquet")
