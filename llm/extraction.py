@@ -3,6 +3,9 @@
 A node's density is its characters per tag, lowered where links hold many of them. Summed over a
 node's children it peaks at the element that holds the article. Parts beside that element are kept
 when they are at least as dense as the thinnest node between it and the body.
+
+Page furniture is left out, unless a form or an element named like furniture turns out to wrap the
+main text.
 """
 
 from __future__ import annotations
@@ -45,10 +48,13 @@ class Node:
         self.tags = 1
 
 
-def read_page(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
-    """Block elements in page order, and texts as (innermost element, line, text). Furniture holds no text."""
+def read_page(html: str, wrappers: set[int] | None = frozenset()) -> tuple[list[Node], list[tuple[int, int, str]], int]:
+    """Block elements in page order, texts as (innermost element, line, text), and how much text furniture holds.
+
+    That text is left out. Elements in ``wrappers`` aren't furniture; with None, none is that could wrap the main text.
+    """
     nodes, texts, stack, opened = [Node("body", -1)], [], [0], Counter()
-    at = line = links = hidden = 0  # hidden: depth of the outermost open furniture element
+    at = line = links = hidden = left_out = 0  # hidden: depth of the outermost open furniture element
     lower = ""
 
     def leave(depth: int) -> None:
@@ -65,6 +71,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
             node, seen = nodes[stack[-1]], len(text.strip())
             node.chars += seen
             node.link_chars += seen * links
+        elif text:
+            left_out += len(text.strip())
         if start < 0:
             break
         if html.startswith(("<!", "<?"), start):
@@ -107,7 +115,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
             nodes.append(Node(name, stack[-1]))
             stack.append(len(nodes) - 1)
             opened[name] += 1
-            if not hidden and is_furniture(name, tag[2], within):
+            if not hidden and is_furniture(name, tag[2], within) and not (
+                    may_wrap(name) and (wrappers is None or stack[-1] in wrappers)):
                 hidden = len(stack) - 1
     for k in range(len(nodes) - 1, -1, -1):
         node = nodes[k]
@@ -117,7 +126,12 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
             for measure in ("chars", "link_chars", "tags", "link_tags"):
                 setattr(parent, measure, getattr(parent, measure) + getattr(node, measure))
             parent.end = max(parent.end, node.end)
-    return nodes, texts
+    return nodes, texts, left_out
+
+
+def may_wrap(name: str) -> bool:
+    """Whether an element taken for furniture can hold the main text: a form, or one judged by its class, id or role."""
+    return name == "form" or name not in ASIDE and name != "header"
 
 
 def is_furniture(name: str, attributes: str, within_article: bool) -> bool:
@@ -136,16 +150,42 @@ def density(node: Node, body: Node) -> float:
     return node.chars / node.tags * math.log(own + math.e) / math.log(base + math.e)
 
 
-def main_text(html: str | None) -> str:
-    """The page's main text, one block a line; empty if there is none."""
-    nodes, texts = read_page(html or "")
+def densest(nodes: list[Node]) -> tuple[list[float], int]:
+    """The density of every node, and the node whose children's densities have the largest sum."""
     dense, sums = [density(node, nodes[0]) for node in nodes], [0.0] * len(nodes)
     for k in range(1, len(nodes)):
         sums[nodes[k].parent] += dense[k]
-    best = max(range(len(nodes)), key=lambda k: (sums[k], -k))
-    path = [best]
+    return dense, max(range(len(nodes)), key=lambda k: (sums[k], -k))
+
+
+def upwards(nodes: list[Node], k: int) -> list[int]:
+    """A node and all that it lies in, up to the body."""
+    path = [k]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
+    return path
+
+
+def wrappers_of_text(html: str) -> set[int]:
+    """Elements around the main text when furniture counts too.
+
+    They hold both the densest subtree and the densest single element, so a long list of comments beside an
+    article isn't among them; or they hold the page's longest article or main element.
+    """
+    nodes, _, _ = read_page(html, None)
+    dense, best = densest(nodes)
+    around = set(upwards(nodes, best)) & set(upwards(nodes, max(range(len(nodes)), key=dense.__getitem__)))
+    articles = [k for k, node in enumerate(nodes) if node.name in ("article", "main") and node.chars]
+    return around | set(upwards(nodes, max(articles, key=lambda k: nodes[k].chars)) if articles else ())
+
+
+def main_text(html: str | None) -> str:
+    """The page's main text, one block a line; empty if there is none."""
+    nodes, texts, left_out = read_page(html or "")
+    if left_out > nodes[0].chars:
+        nodes, texts, _ = read_page(html, wrappers_of_text(html))
+    dense, best = densest(nodes)
+    path = upwards(nodes, best)
     least = min(dense[k] for k in path)
     kept, above = bytearray(len(nodes)), set(path)
     for k, node in enumerate(nodes):

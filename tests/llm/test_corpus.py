@@ -204,6 +204,17 @@ def test_main_text():
     assert [extraction.main_text(t) for t in (None, "", "<p></p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_inside_a_form_or_layout_container():
+    article = "".join(f"<p>{prose(k)}</p>" for k in range(4))
+    text = "\n".join(prose(k) for k in range(4))
+    for start, end in (("<form action=x>", "</form>"), ("<div class='has-sidebar'>", "</div>"),
+                       ("<form><div class='page with-banner'>", "</div></form>"), ("<div id=modal><main>", "</main></div>")):
+        page = f"<body><nav><a href=x>menu</a></nav>{start}<div>{article}</div><div class=share>Share this</div>{end}<footer>end</footer>"
+        assert extraction.main_text(page) == text, start
+    replies = "".join(f"<div><p>{prose(k, 30)}</p></div>" for k in range(20, 40))
+    assert extraction.main_text(f"<div>{article}</div><div id=comments>{replies}</div>") == text
+
+
 def test_language_on_held_out_texts(spark, none):
     letters = {"aa": "abcde ", "bb": "xyzuv "}
     rng = random.Random(2)
