@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,19 +75,36 @@ def store_map(spark: SparkSession, path: str, version: int, shard_of: list[int],
     return spark.read.parquet(target)
 
 
+def newest_map(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """The highest version stored below ``path`` and its shard of every slot; 0 and none if there is no map yet."""
+    try:
+        stored = spark.read.schema("slot int, shard int, version int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []
+    version = stored.agg(F.max("version")).first()[0] or 0
+    return version, [r["shard"] for r in stored.where(F.col("version") == version).orderBy("slot").collect()]
+
+
 def place(docs: DataFrame, map_path: str, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """Per document (doc_id, text): size in bytes, CRC of the text, virtual slot, shard and its place there.
 
     Size is the text's UTF-8 bytes plus 8; a null text has none and the CRC of an empty one. Rows
-    that repeat a doc_id share its shard. Other columns are ignored. An empty table gives no rows.
+    that repeat a doc_id share its shard. The newest map below ``map_path`` is edited so that few slots
+    move, and stored as the next version; without one, all slots are dealt. Other columns are ignored. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = saved(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), slot_of(F.col("doc_id"), slots).alias("virtual_slot")), "sizes")
     sums = rows.groupBy("virtual_slot").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
-    shard_of = deal({r["virtual_slot"]: r["size"] for r in sums}, shards, slots)
-    slot_map = store_map(docs.sparkSession, map_path, 1, shard_of, {r["virtual_slot"]: r["n"] for r in sums})
+    sizes = {r["virtual_slot"]: r["size"] for r in sums}
+    version, stored = newest_map(docs.sparkSession, map_path)
+    if stored and len(stored) != slots:
+        raise ValueError(f"the map below {map_path} has {len(stored)} slots, not {slots}")
+    shard_of = rebalance(stored, sizes, shards) if stored else deal(sizes, shards, slots)
+    slot_map = store_map(docs.sparkSession, map_path, version + 1, shard_of, {r["virtual_slot"]: r["n"] for r in sums})
     order = Window.partitionBy("virtual_slot").orderBy("doc_id", "size", "text_crc32")
     numbered = rows.withColumn("_at", F.row_number().over(order) - 1)
     return numbered.join(slot_map.withColumnRenamed("slot", "virtual_slot"), "virtual_slot") \

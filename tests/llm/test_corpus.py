@@ -167,6 +167,17 @@ def test_shards_are_even_and_numbered(spark, tmp_path, none):
     assert sharding.place(none, str(tmp_path / "none")).count() == 0
 
 
+def test_a_grown_table_keeps_its_slot_map(spark, tmp_path):
+    path = str(tmp_path / "map")
+    table = lambda n: spark.range(n).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 97).cast("int")).alias("text"))
+    old = {r.doc_id: r.shard for r in sharding.place(table(3000), path).collect()}
+    new = sharding.place(table(3300), path).toPandas()
+    moved = sum(old[doc] != shard for doc, shard in zip(new["doc_id"], new["shard"]) if doc in old)
+    sizes = new.groupby("shard")["size"].sum()
+    assert moved < 0.2 * len(old) and sizes.max() - sizes.min() < 0.05 * sizes.mean() + 202
+    assert sharding.newest_map(spark, path)[0] == 2
+
+
 def test_mix_meets_targets(spark, none):
     rows = [(i, "w " * (1 + i % 9), None, None if i % 7 == 0 else f"s{i % 3}" if i % 2 else "s0", 0) for i in range(4000)]
     got = mixing.copies(spark.createDataFrame(rows, DOCS), mixing.word_count(F.col("text"))).toPandas()
