@@ -4,7 +4,8 @@ Every tree of the forest is a sorted array of long bit strings. A query descends
 share its longest prefix, then all trees ascend together, one bit at a time, until they hold enough
 candidates, which are scored exactly. Vectors are dealt at random into shards of bounded size, each
 with a forest of its own, and blocks of queries meet every shard, so the share of the vectors that
-is scored, and with it the recall, is the same at every size.
+are candidates, and with it the recall, is the same at every size. Products are computed for whole
+shards, as that costs less than gathering the candidates of each query.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ SHARD_ROWS = 8192
 BLOCK_QUERIES = 8192
 TREES, BITS = 64, 24
 #: A query's trees ascend until together they hold this share of a shard, repeats counted. On vectors that are
-#: little more than noise around a few centres, some 40 % of a shard is then scored and 95 % of the nearest found.
+#: little more than noise around a few centres, some 60 % of a shard are then candidates, with 95 % of the nearest.
 CANDIDATES = 0.65
 
 
