@@ -31,6 +31,7 @@ CASES = [
     (clicks.clicks_per_user_running, clicks.CLICKS_PER_USER_RUNNING_SQL),
     (clicks.top_user_running, clicks.TOP_USER_RUNNING_SQL),
     (clicks.top_user_final, clicks.TOP_USER_FINAL_SQL),
+    (clicks.click_sessions, clicks.CLICK_SESSIONS_SQL),
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.word_count_running, text.WORD_COUNT_RUNNING_SQL),
@@ -40,6 +41,8 @@ CASES = [
     (pairs.co_map_merge, pairs.CO_MAP_MERGE_SQL),
     (pairs.co_map_keyed, pairs.CO_MAP_KEYED_SQL),
     (payments.payment_reconcile, payments.PAYMENT_RECONCILE_SQL),
+    (payments.payment_unmatched_followup, payments.PAYMENT_UNMATCHED_FOLLOWUP_SQL),
+    (payments.payment_notice_delay, payments.PAYMENT_NOTICE_DELAY_SQL),
     (payments.payment_event_time, payments.PAYMENT_EVENT_TIME_SQL),
     (sensors.sensor_parse, sensors.SENSOR_PARSE_SQL),
     (sensors.render_sensor_records, sensors.RENDER_SENSOR_RECORDS_SQL),

@@ -118,15 +118,15 @@ def reject_reason(line_col: str = "line") -> Column:
                  F.schema_of_variant(F.col("v")), r"^([A-Z]+)", 1)), F.lit(", not an object"))))
 
 
-def change_records(parsed: DataFrame) -> DataFrame:
-    """Typed change records of accepted lines, from either envelope."""
+def change_records(parsed: DataFrame, *carried: str) -> DataFrame:
+    """Typed change records of accepted lines, from either envelope, after the ``carried`` columns of ``parsed``."""
     v = F.col("v")
     binlog = has_key(v, "database")
     f1 = {k: typed_field(v, t, k) for k, t in ENVELOPE_ROW_IMAGE.items()}
     f2 = {k: typed_field(v, t, k) for k, t in ENVELOPE_BINLOG.items()}
     data = {k: typed_field(v, t, "data", k) for k, t in DATA_FIELDS.items()}
     return keep_rows(parsed, F.col("accepted")).select(
-        "line_id",
+        *carried, "line_id",
         F.when(binlog, 2).otherwise(1).cast("int").alias("envelope"),
         F.when(binlog, f2["database"]).otherwise(f1["dataBase"]).alias("database"),
         typed_field(v, "string", "table").alias("table_name"),

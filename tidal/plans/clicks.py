@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidal.functions.render import event_text
 from tidal.operators import routing
 from tidal.operators.sequence import plan_blocks, prefix_max, running_count
+from tidal.operators.sessions import GAP_MS, sessions, slots
 from tidal.sources.tables import read_table
 
 DEFAULT_USER = "kiro_vex"
@@ -166,6 +167,21 @@ def top_user_final(spark: SparkSession, folder: str) -> DataFrame:
     return leader_of(user_counts(clicks(spark, folder)))
 
 
+def user_sessions(clicks: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Each user's visits: their first and last time, number of clicks, entry and exit page."""
+    named = clicks.where(F.col("user_name").isNotNull()).dropDuplicates(["click_id"])
+    return sessions(slots(named, gap_ms), gap_ms)
+
+
+def click_sessions(spark: SparkSession, folder: str, gap_ms: int = GAP_MS) -> DataFrame:
+    return user_sessions(clicks(spark, folder), gap_ms)
+
+
+def run_click_sessions(clicks: DataFrame, out_path: str, gap_ms: int = GAP_MS, mode: str = "errorifexists") -> None:
+    """The whole visit job: write all sessions as parquet."""
+    user_sessions(clicks, gap_ms).write.mode(mode).parquet(out_path)
+
+
 # ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over a view ``click_log``.
 
@@ -207,3 +223,10 @@ SELECT click_id, user_name, user_clicks, best.u AS leader, best.c AS leader_clic
 TOP_USER_FINAL_SQL = f"""
 WITH u AS ({CLICKS_PER_USER_SQL})
 SELECT user_name, clicks, last_click_id AS reached_at FROM u ORDER BY clicks DESC, last_click_id DESC LIMIT 1"""
+CLICK_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT ON (click_id) * FROM click_log WHERE user_name IS NOT NULL),
+p AS (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id) AS pause FROM c),
+s AS (SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 1800000) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id) AS n FROM p)
+SELECT user_name, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS clicks,
+       list(url ORDER BY ts_ms, click_id)[1] AS entry_url, list(url ORDER BY ts_ms DESC, click_id DESC)[1] AS exit_url
+FROM s GROUP BY user_name, n"""

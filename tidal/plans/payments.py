@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidal.functions.render import utc_day
 from tidal.operators.joins import reconcile_outer
+from tidal.operators.nearest import nearest_counterparts
 from tidal.operators.reconcile import reconcile_stateful
 from tidal.operators.sequence import prefix_max
 from tidal.sources.tables import read_table
@@ -93,6 +94,49 @@ def payment_event_time(spark: SparkSession, folder: str) -> DataFrame:
     return event_time_marks(app, "app").unionByName(event_time_marks(gateway, "gateway"))
 
 
+def with_notices(app: DataFrame, gateway: DataFrame) -> DataFrame:
+    """Every usable payment event of both sides with its order's nearest event on the other side, however far away."""
+    return nearest_counterparts(usable(app), usable(gateway), "order_id", "ts_ms", "pay_id")
+
+
+def unmatched_followup(app: DataFrame, gateway: DataFrame, within_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Events without a counterpart within ``within_ms``, with the nearest one and how much later it came.
+
+    A late notice has a counterpart some way off; a missing one has none.
+    """
+    gap = F.col("other_time") - F.col("ts_ms")
+    return with_notices(app, gateway).where(gap.isNull() | (F.abs(gap) > within_ms)).select(
+        F.when(F.col("is_left"), "app").otherwise("gateway").alias("side"), "pay_id", "order_id", "ts_ms",
+        F.col("other_event").alias("counterpart_pay_id"), gap.alias("gap_ms"))
+
+
+def payment_unmatched_followup(spark: SparkSession, folder: str, within_ms: int = TIMEOUT_MS) -> DataFrame:
+    return unmatched_followup(*payments(spark, folder), within_ms)
+
+
+def notice_delay(app: DataFrame, gateway: DataFrame) -> DataFrame:
+    """Per UTC day of the payments: how many there were, how many the provider confirmed, and its delays.
+
+    A percentile is the least delay of the day that at least so many percent of the delays do not exceed.
+    """
+    delay = F.col("other_time") - F.col("ts_ms")
+    events = with_notices(app, gateway).where("is_left").select(utc_day(F.col("ts_ms")).alias("day"), delay.alias("delay"))
+    shares = [F.expr(f"percentile_disc({n / 100}) WITHIN GROUP (ORDER BY delay)").cast("long").alias(f"p{n}_ms") for n in (50, 95, 99)]
+    return events.groupBy("day").agg(F.count("*").alias("payments"), F.count("delay").alias("confirmed"), *shares,
+                                     F.max("delay").alias("max_ms"))
+
+
+def payment_notice_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return notice_delay(*payments(spark, folder))
+
+
+def run_provider_report(app: DataFrame, gateway: DataFrame, followup_path: str, delay_path: str,
+                        within_ms: int = TIMEOUT_MS, mode: str = "errorifexists") -> None:
+    """The whole provider report: unmatched events to follow up, and the daily delay of notices."""
+    unmatched_followup(app, gateway, within_ms).write.mode(mode).parquet(followup_path)
+    notice_delay(app, gateway).write.mode(mode).parquet(delay_path)
+
+
 # ---------------------------------------------------------------- the same results as SQL (DuckDB)
 # Independent statements of the same results over views ``app_payments`` and ``gateway_payments``.
 
@@ -125,3 +169,16 @@ SELECT 'app' AS side, count(*) FILTER (WHERE order_id IS NULL) AS no_order_id,
        count(*) FILTER (WHERE ts_ms IS NULL) AS no_ts_ms FROM app_payments
 UNION ALL
 SELECT 'gateway', count(*) FILTER (WHERE order_id IS NULL), count(*) FILTER (WHERE ts_ms IS NULL) FROM gateway_payments"""
+PAYMENT_NEAREST_SQL = """
+WITH a AS (SELECT DISTINCT pay_id, order_id, ts_ms FROM app_payments WHERE order_id IS NOT NULL AND ts_ms IS NOT NULL),
+g AS (SELECT DISTINCT pay_id, order_id, ts_ms FROM gateway_payments WHERE order_id IS NOT NULL AND ts_ms IS NOT NULL),
+e AS (SELECT 'app' AS side, * FROM a UNION ALL SELECT 'gateway', * FROM g),
+pairs AS (SELECT e.*, o.pay_id AS other, o.ts_ms - e.ts_ms AS gap,
+                 row_number() OVER (PARTITION BY e.side, e.pay_id ORDER BY abs(o.ts_ms - e.ts_ms), o.ts_ms, o.pay_id) AS place
+          FROM e LEFT JOIN e AS o ON o.order_id = e.order_id AND o.side <> e.side)
+SELECT side, pay_id, order_id, ts_ms, other, gap FROM pairs WHERE place = 1"""
+PAYMENT_UNMATCHED_FOLLOWUP_SQL = f"SELECT * FROM ({PAYMENT_NEAREST_SQL}) WHERE gap IS NULL OR abs(gap) > 5000"
+PAYMENT_NOTICE_DELAY_SQL = f"""
+SELECT make_timestamp(ts_ms * 1000)::DATE AS day, count(*) AS payments, count(gap) AS confirmed,
+       quantile_disc(gap, 0.5) AS p50_ms, quantile_disc(gap, 0.95) AS p95_ms, quantile_disc(gap, 0.99) AS p99_ms, max(gap) AS max_ms
+FROM ({PAYMENT_NEAREST_SQL}) WHERE side = 'app' GROUP BY day"""

@@ -54,7 +54,7 @@ def changelog_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_ingest(spark: SparkSession, folder: str, records_path: str, rejects_path: str,
                  mode: str = "errorifexists") -> None:
-    """Run the ingest job: typed records and rejects are written as parquet in one parse."""
+    """Run the ingest job: typed records and rejects are written as parquet."""
     lines = coin_lines(spark, folder)
     parsed = cl.parse_lines(lines).select("line_id", "line", "v", "accepted")
     records = cl.change_records(parsed)
@@ -119,7 +119,7 @@ def wallet_margin_by_user(spark: SparkSession, folder: str, rates: Rates = DEFAU
 
 def hour_of_create_time(create_time: F.Column) -> F.Column:
     """'yyyy-MM-dd HH' of a 'yyyy-MM-dd HH:mm:ss' text taken as written, else NULL."""
-    return F.when(create_time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    return F.when(create_time.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                   F.substring(create_time, 1, 13))
 
 

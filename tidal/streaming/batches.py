@@ -68,6 +68,51 @@ class BatchTable:
         return self.read_batch(spark, schema, ids[-1]) if ids else None
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """The newest row of each key, kept as what each batch changed and now and then a whole copy.
+
+    A batch reads the last whole copy and at most ``every`` folders of changes after it. A batch that is
+    replayed overwrites its own folders and reads none of its own or later ones.
+    """
+    path: str
+    keys: tuple[str, ...]
+    schema: str
+    every: int = 16
+
+    def _parts(self, kind: str) -> BatchTable:
+        return BatchTable(f"{self.path}/{kind}")
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Each key's row as it was before a batch."""
+        whole = [i for i in self._parts("whole").batch_ids(spark) if i < batch_id][-1:]
+        changed = [i for i in self._parts("changes").batch_ids(spark) if i < batch_id and i > max(whole, default=-1)]
+        rows = spark.createDataFrame([], self.schema).withColumn("batch", F.lit(0))
+        for kind, ids in (("whole", whole), ("changes", changed)):
+            for i in ids:
+                rows = rows.unionByName(self._parts(kind).read_batch(spark, self.schema, i).withColumn("batch", F.lit(i)))
+        return self._newest(rows)
+
+    def changed_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a batch wrote."""
+        return self._parts("changes").read_batch(spark, self.schema, batch_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*self.keys, "batch")]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "batch").alias("_row")) \
+            .select(*self.keys, *[F.col(f"_row.{name}").alias(name) for name in others])
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed, one a key."""
+        spark, changes, whole = changed.sparkSession, self._parts("changes"), self._parts("whole")
+        changes.write(changed, batch_id)
+        since = max((i for i in whole.batch_ids(spark) if i < batch_id), default=-1)
+        if sum(since < i <= batch_id for i in changes.batch_ids(spark)) >= self.every:
+            now = self.before(spark, batch_id).withColumn("batch", F.lit(0)).unionByName(
+                changes.read_batch(spark, self.schema, batch_id).withColumn("batch", F.lit(1)))
+            whole.write(self._newest(now), batch_id)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """From update rows with a ``batch`` column, each key's row of its newest batch."""
     best = updates.groupBy(*keys).agg(F.max("batch").alias("batch"))
