@@ -7,7 +7,7 @@ import os
 import pytest
 
 from helpers import assert_same_bag, duck_views
-from tidal.plans import clicks, pairs, payments, sensors, text, wallet
+from tidal.plans import clicks, pairs, payments, sensors, text, udfs, wallet
 
 CASES = [
     (wallet.wallet_recharge_filter, wallet.WALLET_RECHARGE_FILTER_SQL),
@@ -45,6 +45,8 @@ CASES = [
     (payments.payment_notice_delay, payments.PAYMENT_NOTICE_DELAY_SQL),
     (payments.payment_event_time, payments.PAYMENT_EVENT_TIME_SQL),
     (sensors.sensor_parse, sensors.SENSOR_PARSE_SQL),
+    (sensors.sensor_alarm_periods, sensors.SENSOR_ALARM_PERIODS_SQL),
+    (udfs.udtf_flatmap, text.TOKENIZE_LINES_SQL),
     (sensors.render_sensor_records, sensors.RENDER_SENSOR_RECORDS_SQL),
     (sensors.sensor_hourly_layout, sensors.SENSOR_HOURLY_FILES_SQL),
 ]

@@ -3,6 +3,7 @@
 * ``udf_filter``     – a parameterised predicate over pandas Series (vectorized UDF);
 * ``map_with_setup`` – a map with per-task setup and teardown (``mapInPandas``);
 * ``flat_map``       – zero or more output rows per input row with a declared schema;
+* ``per_key``        – a caller's class that sees all rows of a key in order;
 * ``keyed_running_reduce`` – a caller's keyed reduce as a running fold, one output per
   row, split into sequence blocks so a hot key is spread over many tasks when the
   reduce is associative.
@@ -45,19 +46,31 @@ def map_with_setup(df: DataFrame, setup: Callable[[], object], fn: Callable[[obj
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], id_col: str, schema: str,
              fields: list[str]) -> DataFrame:
-    """Rows ``(id, pos, *item)`` for each ``item`` that ``fn(row)`` yields; ``pos`` is 1-based."""
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    """Rows ``(id, pos, *item)`` for each ``item`` that ``fn(row)`` yields; ``pos`` is 1-based.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                for pos, item in enumerate(fn(rec), 1):
-                    out.append((rec[id_col], pos, *item))
-            frame = pd.DataFrame(out, columns=names)
-            frame[names[1]] = frame[names[1]].astype("int32")
-            yield frame
-    return df.select(id_col, *fields).mapInPandas(run, schema)
+    ``fn`` runs as a table function joined to each row, so the rows it makes are never held together.
+    """
+    names = [f.name for f in T.StructType.fromDDL(schema)]
+
+    class Items:
+        def eval(self, *values):
+            for pos, item in enumerate(fn(dict(zip(fields, values))), 1):
+                yield pos, *item
+
+    made = F.udtf(Items, returnType=T.StructType(T.StructType.fromDDL(schema).fields[1:]))
+    return df.select(id_col, *fields).lateralJoin(made(*[F.col(name).outer() for name in fields])) \
+        .select(F.col(id_col).alias(names[0]), *names[1:])
+
+
+def per_key(df: DataFrame, handler: type, key: str, order: list[str], schema: str, *settings) -> DataFrame:
+    """Rows that a caller's class makes of all rows of a key, seen one after the other in ``order``.
+
+    A new object of ``handler`` serves each key: ``eval(row, *settings)`` gets each row and ``terminate()`` follows
+    the last one; both may yield rows of ``schema``. Rows are not held in memory, but those of one key pass through
+    one task.
+    """
+    rows = df.asTable().partitionBy(key).orderBy(*order)
+    return F.udtf(handler, returnType=schema)(rows, *map(F.lit, settings))
 
 
 def _local_fold(key_col: str, to_acc: Callable, reduce: Callable):
@@ -80,24 +93,25 @@ def _carry(key_col: str, reduce: Callable):
     def run(batches):
         last_key, acc = object(), None
         for pdf in batches:
-            carries = []
+            carries, first = [], []
             for key, total in zip(pdf[key_col].tolist(), pdf["_tot"].tolist()):
+                first.append(key == last_key)
                 if key != last_key:
                     carries.append(None)
                     acc, last_key = total, key
                 else:
                     carries.append(acc)
                     acc = reduce(acc, total)
-            yield pdf[[key_col, _BLK]].assign(_carry=carries)
+            yield pdf[[key_col, _BLK]].assign(_carry=carries, _carried=first)
     return run
 
 
 def _combine(reduce: Callable):
     def run(batches):
         for pdf in batches:
-            out = [a if c is None or pd.isna(c) else reduce(c, a) for c, a in zip(pdf["_carry"].tolist(),
-                                                                                 pdf["_acc"].tolist())]
-            yield pdf.drop(columns=["_carry", "_acc"]).assign(_acc=out)
+            out = [reduce(c, a) if carried else a
+                   for c, a, carried in zip(pdf["_carry"].tolist(), pdf["_acc"].tolist(), pdf["_carried"].tolist())]
+            yield pdf.drop(columns=["_carry", "_carried", "_acc"]).assign(_acc=out)
     return run
 
 
@@ -121,7 +135,7 @@ def keyed_running_reduce(df: DataFrame, key_col: str, order_col: str, to_acc: Ca
     totals = local.groupBy(key_col, _BLK).agg(F.max_by("_acc", order_col).alias("_tot"))
     carry = (totals.repartition(key_col).sortWithinPartitions(key_col, _BLK)
                    .mapInPandas(_carry(key_col, reduce), f"{key_col} {dict(pre.dtypes)[key_col]}, "
-                                                         f"{_BLK} bigint, _carry {acc_type}"))
+                                                         f"{_BLK} bigint, _carry {acc_type}, _carried boolean"))
     joined = local.join(carry, [key_col, _BLK])
     out_schema = f"{base_schema}, _acc {acc_type}"
     return joined.mapInPandas(_combine(reduce), out_schema).withColumnRenamed("_acc", out_col).drop(_BLK)

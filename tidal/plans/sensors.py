@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidal.functions.render import in_calendar_range, sensor_text, utc_hour_text
 from tidal.functions.sensor import parse_sensor_lines, parsed_columns, topic_key
+from tidal.operators.udfs import per_key
 from tidal.sinks.files import read_bucketed_lines, write_bucketed_lines
 from tidal.sources.tables import read_table
 
@@ -35,6 +36,42 @@ def render_sensor_records(spark: SparkSession, folder: str) -> DataFrame:
     return readings.select("line_id", sensor_text(F.col("id"), F.col("ts"), F.col("vc")).alias("text"))
 
 
+class AlarmPeriods:
+    """Longest runs of readings above a level, from one sensor's readings in order."""
+
+    def __init__(self):
+        self.period = None
+
+    def eval(self, reading, level: int):
+        if reading["vc"] > level:
+            first, sensor, start, _, n, highest = self.period or (reading["line_id"], reading["id"], reading["ts"], None, 0, reading["vc"])
+            self.period = first, sensor, start, reading["ts"], n + 1, max(highest, reading["vc"])
+        else:
+            yield from self.terminate()
+
+    def terminate(self):
+        if self.period:
+            yield self.period
+        self.period = None
+
+
+def sensor_periods(readings: DataFrame, level: int = 500, handler: type = AlarmPeriods,
+                   schema: str = "first_line_id bigint, id string, start_ts bigint, end_ts bigint, readings bigint, max_vc int") -> DataFrame:
+    """What a ``handler`` finds in each sensor's readings (line_id, id, ts, vc) by time; by default, alarm periods."""
+    return per_key(readings, handler, "id", ["ts", "line_id"], schema, level)
+
+
+def sensor_alarm_periods(spark: SparkSession, folder: str, level: int = 500) -> DataFrame:
+    return sensor_periods(sensor_parse(spark, folder), level)
+
+
+def run_sensor_alarms(lines: DataFrame, alarms_path: str, rejects_path: str, level: int = 500, mode: str = "errorifexists") -> None:
+    """The whole alarm job: write the periods above ``level``, and the lines that do not parse with a reason."""
+    readings, rejects = parse_sensor_lines(lines)
+    sensor_periods(readings, level).write.mode(mode).parquet(alarms_path)
+    rejects.write.mode(mode).parquet(rejects_path)
+
+
 def hourly_layout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parsed lines with their UTC hour bucket, and parsed lines whose time is outside years 1-9999."""
     parsed, _, ts, _ = parsed_columns(F.col("line"))
@@ -93,3 +130,7 @@ WHERE p.ts BETWEEN -62135596800000 AND 253402300799999"""
 SENSOR_TOPIC_KEYED_SQL = """
 SELECT line_id, 'ws' AS topic, encode(split_part(line, ',', 1)) AS key, encode(line) AS value
 FROM sensor_lines WHERE NOT regexp_full_match(line, ',+')"""
+SENSOR_ALARM_PERIODS_SQL = f"""
+WITH r AS (SELECT *, count(*) FILTER (WHERE vc <= 500) OVER (PARTITION BY id ORDER BY ts, line_id) AS run FROM ({SENSOR_PARSE_SQL}))
+SELECT list(line_id ORDER BY ts, line_id)[1] AS first_line_id, id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(vc) AS max_vc
+FROM r WHERE vc > 500 GROUP BY id, run"""

@@ -8,6 +8,8 @@ many tasks instead of one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,20 +50,32 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     return running_word_counts(tokenize_lines(spark, folder)).select("line_id", "pos", "word", "count")
 
 
-def top_words(tokens: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent words with their counts.
+def word_summary(words: DataFrame, error: float = 0.001, *by: str) -> DataFrame:
+    """A frequency summary (column ``summary``) of the column ``word``, one row, or one for each value of ``by``.
 
-    Counts are exact (partial + final aggregate), so they meet any error bound
-    ``c(w) <= est_count <= c(w) + e*N``; the top ``k`` is a distributed
-    take-ordered (each task keeps ``k`` rows).
+    Its size depends on ``error`` alone, the share of all words by which a count may be too high, not on the
+    vocabulary. Summaries of parts, such as days or batches, can be stored and put together by ``top_words``.
     """
-    counts = count_words(tokens.select("word"))
-    return counts.orderBy(F.col("count").desc(), F.col("word")).limit(k).select(
-        "word", F.col("count").alias("est_count"))
+    return words.groupBy(*by).agg(F.expr(f"approx_top_k_accumulate(word, {_tracked(error)})").alias("summary"))
+
+
+def top_words(summaries: DataFrame, k: int = 100, error: float = 0.001) -> DataFrame:
+    """The ``k`` most frequent words (word, est_count) over all ``summaries``.
+
+    A count is never too low, and too high by at most ``error`` times the number of all words. No word is
+    missing that is more frequent than the k-th by more than that.
+    """
+    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {_tracked(error)})").alias("s"))
+    return merged.select(F.inline(F.expr(f"approx_top_k_estimate(s, {k})")).alias("word", "est_count"))
+
+
+def _tracked(error: float) -> int:
+    """Words that a summary follows: counts are off by up to 2.7 / tracked, and must be clear of twice that to be listed."""
+    return math.ceil(7 / error)
 
 
-def top_words_approx(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    return top_words(tokenize_lines(spark, folder), k)
+def top_words_approx(spark: SparkSession, folder: str, k: int = 100, error: float = 0.001) -> DataFrame:
+    return top_words(word_summary(tokenize_lines(spark, folder), error), k, error)
 
 
 def labelled_print(spark: SparkSession, folder: str, label: str | None = "words") -> DataFrame:
