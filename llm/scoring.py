@@ -1,74 +1,149 @@
 """Scoring documents by cross-entropy difference between two matched n-gram models.
 
-Both models count the words and word pairs of whole texts: one those of the target texts, one those
-of all texts, with its counts scaled to the target's total. They share their vocabulary, every n-gram
-of the data, and their smoothing. A document's score is the mean over its n-grams of how much better
-the target model predicts them, with the document's own n-grams left out of both counts.
+One model counts the words and word pairs of the target texts, the other those of all texts. They share their
+vocabulary, all words of the data, and their smoothing. A document's score is the mean over its words of the log
+probability that the target model gives the word after the one before it, less that of the other model. The
+document itself is left out of both.
+
+Documents are worked on in blocks. A block sends each n-gram once, whichever of its documents have it, gets back
+how often all documents have it, and scores its documents with these counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import BLANK, saved, table
-from llm.overlap import lists, mix, word_hashes
-
-#: Added to every count, so that an n-gram one model has not seen gets a chance too.
-SMOOTHING = 0.5
-
-
-def grams(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words and word pairs of a text of hashed words, as hashes, and how often each occurs."""
-    return np.unique(np.r_[mix(words), mix(mix(words[:-1]) + words[1:])], return_counts=True)
-
-
-def per_document(docs: DataFrame) -> DataFrame:
-    """The n-grams (doc, gram, n, target) of each of ``docs`` (doc, words, target)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
-                found = [grams(words) for words in lists(batch.column(1))]
-                sizes = [len(g) for g, _ in found]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-                    pa.array(np.concatenate([g for g, _ in found]).view(np.int64)),
-                    pa.array(np.concatenate([n for _, n in found]).astype(np.int32)),
-                    pa.array(np.repeat(batch.column(2).to_numpy(zero_copy_only=False), sizes))],
-                    names=["doc", "gram", "n", "target"])
+from llm.common import saved, table
+from llm.overlap import mix, word_hashes
+
+#: Added to the count of every word, and the weight, in occurrences, of a word's own frequency after a given word.
+UNSEEN, ALONE = 0.5, 2.0
+#: Words that fill a block, and n-grams of all blocks that are counted together.
+BLOCK, BUCKET = 3_000_000, 4_000_000
+BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, vocabulary array<long>, words array<int>"
+SENT = "bucket int, block long, grams array<long>, n_all array<int>, n_target array<int>"
+REPLIES = "block long, bucket int, n_all array<long>, n_target array<long>, vocabulary long"
+
+
+def as_list(values: np.ndarray, kind=None) -> pa.Array:
+    """One row that holds all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
+
+
+def only(column) -> np.ndarray:
+    """The list in the one row of a column."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False) if isinstance(column, pa.ChunkedArray) \
+        else column.flatten().to_numpy(zero_copy_only=False)
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents (doc_id, words, target), their words as places in the block's vocabulary."""
+    for whole in batches:
+        offsets, start = whole.column("words").offsets.to_numpy(), 0
+        while start < len(whole):
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + BLOCK, "right")) - 1)
+            part = whole.slice(start, end - start)
+            vocabulary, words = np.unique(part.column("words").flatten().to_numpy(), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([
+                as_list(part.column("doc_id").to_numpy()), as_list(np.diff(offsets[start:end + 1]), pa.int32()),
+                as_list(part.column("target").to_numpy(zero_copy_only=False)), as_list(vocabulary), as_list(words, pa.int32())],
+                names=["ids", "sizes", "targets", "vocabulary", "words"])
+            start = end
+    pa.default_memory_pool().release_unused()
+
+
+class Grams(NamedTuple):
+    """The n-grams of a block: sorted hashes (even for words, odd for pairs), and for each word of its texts the
+    document, its n-gram, and that of its pair with the word before; -1 for a text's first word."""
+    hashes: np.ndarray
+    document: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+
+
+def grams_of(sizes: np.ndarray, vocabulary: np.ndarray, words: np.ndarray) -> Grams:
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    known = mix(vocabulary.view(np.uint64))
+    inside = np.flatnonzero(document[1:] == document[:-1]) + 1
+    pairs, at = np.unique(words[inside - 1] * np.int64(len(known)) + words[inside], return_inverse=True)
+    first, second = np.divmod(pairs, max(len(known), 1))
+    one = np.uint64(1)
+    both = np.r_[known & ~one, mix(known[first] + mix(known[second])) | one]
+    hashes, place = np.unique(both, return_inverse=True)
+    pair = np.full(len(words), -1)
+    pair[inside] = place[len(known):][at]
+    return Grams(hashes, document, place[:len(known)][words], pair)
+
+
+def send(buckets: int):
+    """For each block, its n-grams and their counts, cut into ``buckets`` by hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                grams = grams_of(*[only(row.column(name)) for name in ("sizes", "vocabulary", "words")])
+                target = only(row.column("targets"))[grams.document]
+                n_all, n_target = (sum(np.bincount(at[chosen & (at >= 0)], minlength=len(grams.hashes)) for at in (grams.word, grams.pair))
+                                   for chosen in (np.ones(len(target), bool), target.astype(bool)))
+                cuts = np.searchsorted(grams.hashes, bounds(buckets)).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(buckets), pa.int32()), pa.array([row.column("block")[0].as_py()] * buckets),
+                     *[pa.ListArray.from_arrays(pa.array([*cuts, len(grams.hashes)], pa.int32()), pa.array(values, kind))
+                       for values, kind in ((grams.hashes.view(np.int64), None), (n_all, pa.int32()), (n_target, pa.int32()))]],
+                    names=["bucket", "block", "grams", "n_all", "n_target"])
         pa.default_memory_pool().release_unused()
-
-    return docs.mapInArrow(count, "doc long, gram long, n int, target boolean")
-
-
-def tally(docs: DataFrame) -> DataFrame:
-    """Occurrences (gram, n_all, n_target) over ``docs`` (doc, words, target) of n-grams in two documents or more.
-
-    Without a document's own, both counts of an n-gram that no other has are zero, so it adds nothing to a score.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), 2500):
-                batch = whole.slice(start, 2500)
-                found = [grams(words) for words in lists(batch.column(1))]
-                marks = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), [len(g) for g, _ in found])
-                known, at, held = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True, return_counts=True)
-                times = np.concatenate([n for _, n in found])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(known.view(np.int64)), pa.array(held),
-                    pa.array(np.bincount(at, times, len(known)).astype(np.int64)),
-                    pa.array(np.bincount(at, times * marks, len(known)).astype(np.int64))],
-                    names=["gram", "docs", "n_all", "n_target"])
-        pa.default_memory_pool().release_unused()
-
-    return docs.mapInArrow(count, "gram long, docs long, n_all long, n_target long").groupBy("gram") \
-        .agg(F.sum("docs").alias("docs"), F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")) \
-        .where("docs > 1").drop("docs")
+    return run
+
+
+def bounds(buckets: int) -> np.ndarray:
+    """The first hash of each bucket."""
+    return np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
+
+
+def count(bucket: pa.Table) -> pa.Table:
+    """What all blocks together have of the n-grams that each sent, in the order sent."""
+    grams = only(bucket["grams"]).view(np.uint64)
+    known, at = np.unique(grams, return_inverse=True)
+    sizes = bucket["grams"].combine_chunks().value_lengths().to_numpy()
+    offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+    totals = [pa.ListArray.from_arrays(offsets, pa.array(np.bincount(at, only(bucket[name]), len(known)).astype(np.int64)[at]))
+              for name in ("n_all", "n_target")]
+    words = [int((known & np.uint64(1) == 0).sum())] + [0] * (len(sizes) - 1)
+    return pa.table([bucket["block"], bucket["bucket"], *totals, pa.array(words, pa.int64())],
+                    names=["block", "bucket", "n_all", "n_target", "vocabulary"])
+
+
+def rate(n_all: int, n_target: int, vocabulary: int):
+    """Score the documents of a block, given the words of all texts, of the target texts, and the different ones."""
+    def run(block: pa.Table, replies: pa.Table) -> pa.Table:
+        ids, sizes, targets = (only(block[name]) for name in ("ids", "sizes", "targets"))
+        grams = grams_of(sizes, only(block["vocabulary"]), only(block["words"]))
+        replies = replies.sort_by("bucket")
+
+        def own(at: np.ndarray) -> np.ndarray:
+            """How often the document of each word has its n-gram."""
+            _, which, times = np.unique(grams.document * np.int64(len(grams.hashes) + 1) + at, return_inverse=True, return_counts=True)
+            return times[which]
+
+        follows = np.flatnonzero(grams.pair >= 0)
+        own_word, own_pair, gain = own(grams.word), own(grams.pair), np.zeros(len(grams.word))
+        for name, total, part, sign in (("n_target", n_target, targets.astype(np.int64), 1), ("n_all", n_all, np.ones(len(ids), np.int64), -1)):
+            counts, inside = only(replies[name]), part[grams.document]
+            word = counts[grams.word] - own_word * inside
+            chance = (word + UNSEEN) / ((total - (sizes * part)[grams.document]) + UNSEEN * vocabulary)
+            pair = counts[grams.pair[follows]] - (own_pair * inside)[follows]
+            chance[follows] = (pair + ALONE * chance[follows]) / (word[follows - 1] + ALONE)
+            gain += sign * np.log(chance)
+        scores = np.bincount(grams.document, gain, len(ids)) / np.maximum(sizes, 1)
+        return pa.table([pa.array(ids), pa.array(sizes, pa.int64()), pa.array(scores)], names=["doc_id", "n_tokens", "score"])
+    return run
 
 
 def marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -81,25 +156,22 @@ def marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Per document (doc_id, text): n_tokens, its words, and score, higher the more it resembles the target documents.
 
-    ``target_ids`` (doc_id) names them. Texts without a word (null, empty, blank) have no tokens and
-    score 0. Repeated rows are scored and counted each; other columns are ignored.
+    ``target_ids`` (doc_id) names them. Texts without a word (null, empty, blank) have no tokens and score 0.
+    Repeated rows are scored and counted each, and each leaves out only itself; other columns are ignored. An empty
+    table gives no rows.
     """
-    texts = marked(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), target_ids) \
-        .select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), word_hashes(F.col("text")).alias("words"), "target")
-    rows = saved(texts.groupBy("doc_id", "doc", "target", F.size("words").cast("long").alias("n_tokens"))
-                 .agg(F.count("*").cast("int").alias("times")), "rows")
-    n_grams = F.greatest(2 * F.col("n_tokens") - 1, F.lit(0)) * F.col("times")
-    every, wanted = rows.agg(F.sum(n_grams), F.sum(F.when(F.col("target"), n_grams))).first()
-    scale = (wanted or 0) / max(every or 0, 1)
-
-    words = texts.select("doc", "words", "target")
-    in_target = F.col("n_target") - F.when(F.col("target"), F.col("n")).otherwise(0) + SMOOTHING
-    in_all = (F.col("n_all") - F.col("n")) * F.lit(scale) + SMOOTHING
-    sums = per_document(words).join(tally(words), "gram") \
-        .groupBy("doc").agg(F.sum(F.col("n") * F.log(in_target / in_all)).alias("gain"))
-    return rows.join(sums, "doc", "left") \
-        .select("doc_id", "n_tokens", F.coalesce(F.try_divide("gain", n_grams), F.lit(0.0)).alias("score"),
-                F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("_copy")).drop("_copy")
+    ids = marked(docs.select("doc_id", "text"), target_ids)
+    texts = ids.select("doc_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words"), "target")
+    packed = texts.mapInArrow(pack, BLOCKS.partition(", ")[2]).withColumn("block", F.monotonically_increasing_id())
+    blocks = saved(packed, "blocks")
+    words = F.size("words").cast("long")
+    in_target = F.aggregate(F.arrays_zip("sizes", "targets"), F.lit(0).cast("long"), lambda n, d: n + F.when(d.targets, d.sizes).otherwise(0))
+    n_all, n_target = blocks.agg(F.coalesce(F.sum(words), F.lit(0)), F.coalesce(F.sum(in_target), F.lit(0))).first()
+    buckets = math.ceil((2 * n_all + 1) / BUCKET)
+    replies = saved(blocks.mapInArrow(send(buckets), SENT).groupBy("bucket").applyInArrow(count, REPLIES), "counts")
+    vocabulary = replies.agg(F.sum("vocabulary")).first()[0] or 0
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")) \
+        .applyInArrow(rate(n_all, n_target, vocabulary), "doc_id long, n_tokens long, score double")
 
 
 def score_table(spark: SparkSession, folder: str) -> DataFrame:
