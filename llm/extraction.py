@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 A node's density is its characters per tag, lowered where links hold many of them. Summed over a
-node's children it peaks at the element that holds the article. Parts beside that element are kept
-when they are at least as dense as the thinnest node between it and the body.
+node's children it peaks at the element that holds the article; the article or main element around it
+is taken whole. Parts beside it are kept when they are at least as dense as the thinnest node between it
+and the body, or are headings or mostly plain text.
 
 Page furniture is left out, unless a form or an element named like furniture turns out to wrap the
 main text.
@@ -29,12 +30,16 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "canvas", "object", "head"}
-#: Words in class, id and role values that mark page furniture and reader comments.
-FURNITURE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|"
-    r"notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+#: Words in class, id and role values that mark page furniture and reader comments, and words that only say where or
+#: in what shape. A name marks furniture if it holds one of the first and nothing but such words.
+FURNITURE = r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|" \
+            r"notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget"
+PLACE = r"site|page|global|top|bottom|left|right|main|primary|secondary|header|list|box|bar|block|wrap(?:per)?|container|" \
+        r"section|area|links?|items?|icons?|buttons?|posts?|articles?|inner|outer|\d+"
+MARKED = re.compile(rf"(?<!\S)(?:(?:{PLACE})[-_]*)*+(?:{FURNITURE})(?:[-_]*(?:{PLACE}|{FURNITURE}))*+(?!\S)", re.I)
+HEADING = re.compile("h[1-6]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-TAG = re.compile(r"""/?([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^">]*+"|'[^'>]*+'|["'])*+)>""")
+TAG = re.compile(r"""/?([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^">]*+"|'[^'>]*+'|["'])*+)>""")
 
 
 class Node:
@@ -63,8 +68,9 @@ def read_page(html: str, wrappers: set[int] | None = frozenset()) -> tuple[list[
         del stack[depth:]
         hidden = hidden if depth > hidden else 0
 
+    last = html.rfind(">")  # what follows it has no whole tag
     while at < len(html):
-        start = html.find("<", at)
+        start = html.find("<", at) if at <= last else -1
         text = html[at:start] if start >= 0 else html[at:]
         if text and not hidden:
             texts.append((stack[-1], line, text))
@@ -137,7 +143,8 @@ def may_wrap(name: str) -> bool:
 def is_furniture(name: str, attributes: str, within_article: bool) -> bool:
     if name in ASIDE or name == "header" and not within_article:
         return True
-    return name not in ("article", "main") and any(FURNITURE.search("".join(v)) for v in NAMES.findall(attributes))
+    return name not in ("article", "main") and not HEADING.fullmatch(name) \
+        and any(MARKED.search("".join(v)) for v in NAMES.findall(attributes))
 
 
 def density(node: Node, body: Node) -> float:
@@ -179,6 +186,11 @@ def wrappers_of_text(html: str) -> set[int]:
     return around | set(upwards(nodes, max(articles, key=lambda k: nodes[k].chars)) if articles else ())
 
 
+def belongs(node: Node) -> bool:
+    """Whether a thin element beside the main text is part of it: a heading, or mostly text that is no link."""
+    return HEADING.fullmatch(node.name) is not None or 2 * node.link_chars < node.chars
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one block a line; empty if there is none."""
     nodes, texts, left_out = read_page(html or "")
@@ -186,10 +198,13 @@ def main_text(html: str | None) -> str:
         nodes, texts, _ = read_page(html, wrappers_of_text(html))
     dense, best = densest(nodes)
     path = upwards(nodes, best)
+    best = next((k for k in reversed(path) if nodes[k].name in ("article", "main")), best)
+    path = upwards(nodes, best)
     least = min(dense[k] for k in path)
     kept, above = bytearray(len(nodes)), set(path)
     for k, node in enumerate(nodes):
-        if k == best or k not in above and node.parent in above and dense[k] >= least:
+        beside = k not in above and node.parent in above
+        if k == best or beside and (dense[k] >= least or belongs(node)):
             kept[k:node.end + 1] = b"\1" * (node.end + 1 - k)
     lines: dict[int, list[str]] = {}
     for node, line, text in texts:
