@@ -7,7 +7,6 @@ temperature makes the scores fit held-back documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ ORDERS = (1, 2, 3)
 BITS = 15
 #: At most so many documents per language train the weights.
 SAMPLE = 800
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -89,7 +87,7 @@ class Model:
         self.languages, self.idf, self.weights, self.heat = languages, idf, weights, heat
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         cells, values = vector(text, self.idf)
         chances = softmax((self.weights[:, cells] @ values + self.weights[:, -1]) / self.heat)
