@@ -85,7 +85,8 @@ class Encoder:
         """Little-endian unsigned 32-bit ids of each text."""
         found, waiting, new = [], [], set()
         for text in texts:
-            text = text if any(mark in text for mark in self.CASED) else text.lower()
+            low = text.lower()  # where that lets accents join, the tokenizer itself keeps them apart
+            text = text if any(mark in text for mark in self.CASED) or not is_normalized("NFC", low) else low
             chunks = text.replace("\n", " ").split(" ")
             codes = list(map(self.known.get, chunks))
             if None in codes:
