@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from llm.common import saved, table
 from llm.overlap import mix, word_hashes
 
-#: Added to the count of every word, and the weight, in occurrences, of a word's own frequency after a given word.
-UNSEEN, ALONE = 0.5, 2.0
+#: Added to the count of every word, and the weight of pairs against single words. Both models know what follows
+#: a rare word, so words themselves tell topics apart, and weigh more.
+UNSEEN, PAIRS = 0.5, 0.25
 #: Words that fill a block, and n-grams of all blocks that are counted together.
-BLOCK, BUCKET = 3_000_000, 4_000_000
+BLOCK, BUCKET = 1_000_000, 2_000_000
 BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, vocabulary array<long>, words array<int>"
-SENT = "bucket int, block long, grams array<long>, n_all array<int>, n_target array<int>"
+SENT = "bucket int, block long, grams binary, n_all array<int>, n_target array<int>"
 REPLIES = "block long, bucket int, n_all array<long>, n_target array<long>, vocabulary long"
 
 
@@ -37,6 +38,15 @@ def as_list(values: np.ndarray, kind=None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
+def planes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, all highest bytes first, which are mostly zero and compress."""
+    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T[::-1].tobytes()
+
+
+def from_planes(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1].T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def only(column) -> np.ndarray:
     """The list in the one row of a column."""
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False) if isinstance(column, pa.ChunkedArray) \
@@ -92,11 +102,11 @@ def send(buckets: int):
                 target = only(row.column("targets"))[grams.document]
                 n_all, n_target = (sum(np.bincount(at[chosen & (at >= 0)], minlength=len(grams.hashes)) for at in (grams.word, grams.pair))
                                    for chosen in (np.ones(len(target), bool), target.astype(bool)))
-                cuts = np.searchsorted(grams.hashes, bounds(buckets)).tolist()
+                cuts = [*np.searchsorted(grams.hashes, bounds(buckets)).tolist(), len(grams.hashes)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(buckets), pa.int32()), pa.array([row.column("block")[0].as_py()] * buckets),
-                     *[pa.ListArray.from_arrays(pa.array([*cuts, len(grams.hashes)], pa.int32()), pa.array(values, kind))
-                       for values, kind in ((grams.hashes.view(np.int64), None), (n_all, pa.int32()), (n_target, pa.int32()))]],
+                     pa.array([planes(grams.hashes[low:high]) for low, high in zip(cuts, cuts[1:])], pa.binary()),
+                     *[pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, pa.int32())) for values in (n_all, n_target)]],
                     names=["bucket", "block", "grams", "n_all", "n_target"])
         pa.default_memory_pool().release_unused()
     return run
@@ -109,9 +119,9 @@ def bounds(buckets: int) -> np.ndarray:
 
 def count(bucket: pa.Table) -> pa.Table:
     """What all blocks together have of the n-grams that each sent, in the order sent."""
-    grams = only(bucket["grams"]).view(np.uint64)
-    known, at = np.unique(grams, return_inverse=True)
-    sizes = bucket["grams"].combine_chunks().value_lengths().to_numpy()
+    grams = [from_planes(packed.as_py()) for packed in bucket["grams"]]
+    known, at = np.unique(np.concatenate(grams), return_inverse=True)
+    sizes = [len(part) for part in grams]
     offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
     totals = [pa.ListArray.from_arrays(offsets, pa.array(np.bincount(at, only(bucket[name]), len(known)).astype(np.int64)[at]))
               for name in ("n_all", "n_target")]
@@ -138,8 +148,8 @@ def rate(n_all: int, n_target: int, vocabulary: int):
             counts, inside = only(replies[name]), part[grams.document]
             word = counts[grams.word] - own_word * inside
             chance = (word + UNSEEN) / ((total - (sizes * part)[grams.document]) + UNSEEN * vocabulary)
-            pair = counts[grams.pair[follows]] - (own_pair * inside)[follows]
-            chance[follows] = (pair + ALONE * chance[follows]) / (word[follows - 1] + ALONE)
+            pair, before = counts[grams.pair[follows]] - (own_pair * inside)[follows], word[follows - 1]
+            chance[follows] = np.where(before > 0, PAIRS * pair / np.maximum(before, 1) + (1 - PAIRS) * chance[follows], chance[follows])
             gain += sign * np.log(chance)
         scores = np.bincount(grams.document, gain, len(ids)) / np.maximum(sizes, 1)
         return pa.table([pa.array(ids), pa.array(sizes, pa.int64()), pa.array(scores)], names=["doc_id", "n_tokens", "score"])

@@ -21,8 +21,8 @@ def plain_scores(docs, targets):
         total, words = sum(single.values()), texts[at][1]
         for i, w in enumerate(words):
             p = (single[w] + scoring.UNSEEN) / (total + scoring.UNSEEN * vocabulary)
-            if i:
-                p = (pairs[words[i - 1], w] + scoring.ALONE * p) / (single[words[i - 1]] + scoring.ALONE)
+            if i and single[words[i - 1]]:
+                p = scoring.PAIRS * pairs[words[i - 1], w] / single[words[i - 1]] + (1 - scoring.PAIRS) * p
             yield -math.log(p)
     return [(doc, len(words), (sum(loss(i, False)) - sum(loss(i, True))) / max(len(words), 1)) for i, (doc, words, _) in enumerate(texts)]
 
