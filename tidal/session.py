@@ -40,11 +40,13 @@ def build_session(master: str = "local[8]", app: str = "tidal", shuffle_partitio
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a private one only if unset."""
+    """The shared checkpoint folder of the session; a local session without one gets a private folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tidal-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
