@@ -28,7 +28,7 @@ from llm.overlap import mix, word_hashes
 UNSEEN, PAIRS = 0.5, 0.25
 #: Words that fill a block, and n-grams of all blocks that are counted together.
 BLOCK, BUCKET = 1_000_000, 2_000_000
-BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, vocabulary array<long>, words array<int>"
+BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, known array<long>, words array<int>"
 SENT = "bucket int, block long, grams binary, n_all array<int>, n_target array<int>"
 REPLIES = "block long, bucket int, n_all array<long>, n_target array<long>, vocabulary long"
 
@@ -47,10 +47,23 @@ def from_planes(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1].T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def only(column) -> np.ndarray:
+def only(column: pa.Array) -> np.ndarray:
     """The list in the one row of a column."""
-    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False) if isinstance(column, pa.ChunkedArray) \
-        else column.flatten().to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each value of ``key``, one a batch, from batches sorted by it."""
+    last, rows = None, []
+    for batch in batches:
+        for i, value in enumerate(batch.column(key).to_pylist()):
+            if rows and value != last:
+                yield rows
+                rows = []
+            last = value
+            rows.append(batch.slice(i, 1))
+    if rows:
+        yield rows
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +77,7 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 as_list(part.column("doc_id").to_numpy()), as_list(np.diff(offsets[start:end + 1]), pa.int32()),
                 as_list(part.column("target").to_numpy(zero_copy_only=False)), as_list(vocabulary), as_list(words, pa.int32())],
-                names=["ids", "sizes", "targets", "vocabulary", "words"])
+                names=["ids", "sizes", "targets", "known", "words"])
             start = end
     pa.default_memory_pool().release_unused()
 
@@ -98,7 +111,7 @@ def send(buckets: int):
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1)
-                grams = grams_of(*[only(row.column(name)) for name in ("sizes", "vocabulary", "words")])
+                grams = grams_of(*[only(row.column(name)) for name in ("sizes", "known", "words")])
                 target = only(row.column("targets"))[grams.document]
                 n_all, n_target = (sum(np.bincount(at[chosen & (at >= 0)], minlength=len(grams.hashes)) for at in (grams.word, grams.pair))
                                    for chosen in (np.ones(len(target), bool), target.astype(bool)))
@@ -117,25 +130,31 @@ def bounds(buckets: int) -> np.ndarray:
     return np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
 
 
-def count(bucket: pa.Table) -> pa.Table:
-    """What all blocks together have of the n-grams that each sent, in the order sent."""
-    grams = [from_planes(packed.as_py()) for packed in bucket["grams"]]
-    known, at = np.unique(np.concatenate(grams), return_inverse=True)
-    sizes = [len(part) for part in grams]
-    offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-    totals = [pa.ListArray.from_arrays(offsets, pa.array(np.bincount(at, only(bucket[name]), len(known)).astype(np.int64)[at]))
-              for name in ("n_all", "n_target")]
-    words = [int((known & np.uint64(1) == 0).sum())] + [0] * (len(sizes) - 1)
-    return pa.table([bucket["block"], bucket["bucket"], *totals, pa.array(words, pa.int64())],
-                    names=["block", "bucket", "n_all", "n_target", "vocabulary"])
+def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What all blocks together have of the n-grams that each sent, in the order sent, one bucket after the other."""
+    for rows in groups(batches, "bucket"):
+        grams = [from_planes(row.column("grams")[0].as_py()) for row in rows]
+        known, at = np.unique(np.concatenate(grams), return_inverse=True)
+        offsets = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
+        totals = [pa.ListArray.from_arrays(offsets, pa.array(np.bincount(
+            at, np.concatenate([only(row.column(name)) for row in rows]), len(known)).astype(np.int64)[at])) for name in ("n_all", "n_target")]
+        words = [int((known & np.uint64(1) == 0).sum())] + [0] * (len(rows) - 1)
+        yield pa.RecordBatch.from_arrays(
+            [*[pa.concat_arrays([row.column(name) for row in rows]) for name in ("block", "bucket")], *totals, pa.array(words, pa.int64())],
+            names=["block", "bucket", "n_all", "n_target", "vocabulary"])
 
 
 def rate(n_all: int, n_target: int, vocabulary: int):
-    """Score the documents of a block, given the words of all texts, of the target texts, and the different ones."""
-    def run(block: pa.Table, replies: pa.Table) -> pa.Table:
-        ids, sizes, targets = (only(block[name]) for name in ("ids", "sizes", "targets"))
-        grams = grams_of(sizes, only(block["vocabulary"]), only(block["words"]))
-        replies = replies.sort_by("bucket")
+    """Score the documents of blocks, each followed by its replies in order, given the words of all texts, of the target
+    texts, and the different ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, *replies in groups(batches, "block"):
+            yield scored(block, replies)
+        pa.default_memory_pool().release_unused()
+
+    def scored(block: pa.RecordBatch, replies: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ids, sizes, targets = (only(block.column(name)) for name in ("ids", "sizes", "targets"))
+        grams = grams_of(sizes, only(block.column("known")), only(block.column("words")))
 
         def own(at: np.ndarray) -> np.ndarray:
             """How often the document of each word has its n-gram."""
@@ -145,14 +164,15 @@ def rate(n_all: int, n_target: int, vocabulary: int):
         follows = np.flatnonzero(grams.pair >= 0)
         own_word, own_pair, gain = own(grams.word), own(grams.pair), np.zeros(len(grams.word))
         for name, total, part, sign in (("n_target", n_target, targets.astype(np.int64), 1), ("n_all", n_all, np.ones(len(ids), np.int64), -1)):
-            counts, inside = only(replies[name]), part[grams.document]
+            counts, inside = np.concatenate([only(row.column(name)) for row in replies]), part[grams.document]
             word = counts[grams.word] - own_word * inside
             chance = (word + UNSEEN) / ((total - (sizes * part)[grams.document]) + UNSEEN * vocabulary)
             pair, before = counts[grams.pair[follows]] - (own_pair * inside)[follows], word[follows - 1]
             chance[follows] = np.where(before > 0, PAIRS * pair / np.maximum(before, 1) + (1 - PAIRS) * chance[follows], chance[follows])
             gain += sign * np.log(chance)
         scores = np.bincount(grams.document, gain, len(ids)) / np.maximum(sizes, 1)
-        return pa.table([pa.array(ids), pa.array(sizes, pa.int64()), pa.array(scores)], names=["doc_id", "n_tokens", "score"])
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes, pa.int64()), pa.array(scores)],
+                                          names=["doc_id", "n_tokens", "score"])
     return run
 
 
@@ -178,10 +198,12 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     in_target = F.aggregate(F.arrays_zip("sizes", "targets"), F.lit(0).cast("long"), lambda n, d: n + F.when(d.targets, d.sizes).otherwise(0))
     n_all, n_target = blocks.agg(F.coalesce(F.sum(words), F.lit(0)), F.coalesce(F.sum(in_target), F.lit(0))).first()
     buckets = math.ceil((2 * n_all + 1) / BUCKET)
-    replies = saved(blocks.mapInArrow(send(buckets), SENT).groupBy("bucket").applyInArrow(count, REPLIES), "counts")
+    sent = blocks.mapInArrow(send(buckets), SENT).repartition("bucket").sortWithinPartitions("bucket")
+    replies = saved(sent.mapInArrow(count, REPLIES), "counts")
     vocabulary = replies.agg(F.sum("vocabulary")).first()[0] or 0
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")) \
-        .applyInArrow(rate(n_all, n_target, vocabulary), "doc_id long, n_tokens long, score double")
+    together = blocks.unionByName(replies.drop("vocabulary"), allowMissingColumns=True) \
+        .repartition("block").sortWithinPartitions("block", F.col("bucket").asc_nulls_first())
+    return together.mapInArrow(rate(n_all, n_target, vocabulary), "doc_id long, n_tokens long, score double")
 
 
 def score_table(spark: SparkSession, folder: str) -> DataFrame:
