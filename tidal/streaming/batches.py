@@ -113,6 +113,58 @@ class KeyedTable:
             whole.write(self._newest(now), batch_id)
 
 
+@dataclass(frozen=True)
+class HistoryTable:
+    """The rows of all batches, in sub-folders of the column ``by``.
+
+    Whenever ``every`` batches are complete, their rows are also written as one folder, and so are ``every`` of
+    those, so that a batch reads few folders however many batches came before. Batch ids must start at 0 and leave
+    none out, as those of a stream do. A batch that is replayed overwrites its own folders.
+    """
+    path: str
+    schema: str
+    by: str
+    every: int = 16
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of all batches before one."""
+        parts, first = [], 0
+        while first < batch_id:
+            size = 1
+            while first + size * self.every < batch_id:  # joined when the batch after them was written
+                size *= self.every
+            parts.append((size, first))
+            first += size
+        return self._read(spark, parts)
+
+    def of(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read(spark, [(1, batch_id)])
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch, after joining folders of earlier ones."""
+        size = self.every
+        while batch_id and batch_id % size == 0:
+            part = size // self.every
+            self._write(self._read(df.sparkSession, [(part, first) for first in range(batch_id - size, batch_id, part)]),
+                        size, batch_id - size)
+            size *= self.every
+        self._write(df, 1, batch_id)
+
+    def _folder(self, size: int, first: int) -> str:
+        return f"{self.path}/size={size}/first={first}"
+
+    def _write(self, df: DataFrame, size: int, first: int) -> None:
+        df.write.mode("overwrite").partitionBy(self.by).parquet(self._folder(size, first))
+
+    def _read(self, spark: SparkSession, parts: list[tuple[int, int]]) -> DataFrame:
+        none = spark.createDataFrame([], self.schema)
+        if not parts:
+            return none
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*[self._folder(*part) for part in parts]) \
+            .select(none.columns)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """From update rows with a ``batch`` column, each key's row of its newest batch."""
     best = updates.groupBy(*keys).agg(F.max("batch").alias("batch"))
