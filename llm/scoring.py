@@ -28,9 +28,9 @@ from llm.overlap import mix, word_hashes
 UNSEEN, PAIRS = 0.5, 0.25
 #: Words that fill a block, and n-grams of all blocks that are counted together.
 BLOCK, BUCKET = 1_000_000, 2_000_000
-BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, known array<long>, words array<int>"
-SENT = "bucket int, block long, grams binary, n_all array<int>, n_target array<int>"
-REPLIES = "block long, bucket int, n_all array<long>, n_target array<long>, vocabulary long"
+BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, known array<long>, words binary"
+SENT = "bucket int, block long, grams binary, n_all binary, n_target binary"
+REPLIES = "block long, bucket int, n_all binary, n_target binary, vocabulary long"
 
 
 def as_list(values: np.ndarray, kind=None) -> pa.Array:
@@ -38,13 +38,16 @@ def as_list(values: np.ndarray, kind=None) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
 
-def planes(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as their differences, all highest bytes first, which are mostly zero and compress."""
-    return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T[::-1].tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """Whole numbers with all their highest bytes first, which are mostly zero and compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T[::-1].tobytes()
 
 
-def from_planes(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1].T).view(np.uint64).ravel(), dtype=np.uint64)
+def from_planes(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers in the one row of a column of ``planes``."""
+    size = np.dtype(kind).itemsize
+    packed = np.frombuffer(column[0].as_buffer(), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(packed[::-1].T).view(kind).ravel()
 
 
 def only(column: pa.Array) -> np.ndarray:
@@ -76,7 +79,7 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, words = np.unique(part.column("words").flatten().to_numpy(), return_inverse=True)
             yield pa.RecordBatch.from_arrays([
                 as_list(part.column("doc_id").to_numpy()), as_list(np.diff(offsets[start:end + 1]), pa.int32()),
-                as_list(part.column("target").to_numpy(zero_copy_only=False)), as_list(vocabulary), as_list(words, pa.int32())],
+                as_list(part.column("target").to_numpy(zero_copy_only=False)), as_list(vocabulary), pa.array([planes(words.astype(np.int32))])],
                 names=["ids", "sizes", "targets", "known", "words"])
             start = end
     pa.default_memory_pool().release_unused()
@@ -91,7 +94,8 @@ class Grams(NamedTuple):
     pair: np.ndarray
 
 
-def grams_of(sizes: np.ndarray, vocabulary: np.ndarray, words: np.ndarray) -> Grams:
+def grams_of(block: pa.RecordBatch) -> Grams:
+    sizes, vocabulary, words = only(block.column("sizes")), only(block.column("known")), from_planes(block.column("words"), np.int32)
     document = np.repeat(np.arange(len(sizes)), sizes)
     known = mix(vocabulary.view(np.uint64))
     inside = np.flatnonzero(document[1:] == document[:-1]) + 1
@@ -111,15 +115,16 @@ def send(buckets: int):
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1)
-                grams = grams_of(*[only(row.column(name)) for name in ("sizes", "known", "words")])
+                grams = grams_of(row)
                 target = only(row.column("targets"))[grams.document]
                 n_all, n_target = (sum(np.bincount(at[chosen & (at >= 0)], minlength=len(grams.hashes)) for at in (grams.word, grams.pair))
                                    for chosen in (np.ones(len(target), bool), target.astype(bool)))
                 cuts = [*np.searchsorted(grams.hashes, bounds(buckets)).tolist(), len(grams.hashes)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(buckets), pa.int32()), pa.array([row.column("block")[0].as_py()] * buckets),
-                     pa.array([planes(grams.hashes[low:high]) for low, high in zip(cuts, cuts[1:])], pa.binary()),
-                     *[pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, pa.int32())) for values in (n_all, n_target)]],
+                     pa.array([planes(np.diff(grams.hashes[low:high], prepend=np.uint64(0))) for low, high in zip(cuts, cuts[1:])], pa.binary()),
+                     *[pa.array([planes(values[low:high].astype(np.int32)) for low, high in zip(cuts, cuts[1:])], pa.binary())
+                       for values in (n_all, n_target)]],
                     names=["bucket", "block", "grams", "n_all", "n_target"])
         pa.default_memory_pool().release_unused()
     return run
@@ -133,11 +138,13 @@ def bounds(buckets: int) -> np.ndarray:
 def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What all blocks together have of the n-grams that each sent, in the order sent, one bucket after the other."""
     for rows in groups(batches, "bucket"):
-        grams = [from_planes(row.column("grams")[0].as_py()) for row in rows]
+        grams = [np.cumsum(from_planes(row.column("grams"), np.uint64), dtype=np.uint64) for row in rows]
         known, at = np.unique(np.concatenate(grams), return_inverse=True)
-        offsets = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
-        totals = [pa.ListArray.from_arrays(offsets, pa.array(np.bincount(
-            at, np.concatenate([only(row.column(name)) for row in rows]), len(known)).astype(np.int64)[at])) for name in ("n_all", "n_target")]
+        ends, totals = np.cumsum([len(part) for part in grams]), []
+        for name in ("n_all", "n_target"):
+            sent = np.concatenate([from_planes(row.column(name), np.int32) for row in rows])
+            counts = np.bincount(at, sent, len(known)).astype(np.int64)
+            totals.append(pa.array([planes(counts[at[end - len(part):end]]) for part, end in zip(grams, ends)], pa.binary()))
         words = [int((known & np.uint64(1) == 0).sum())] + [0] * (len(rows) - 1)
         yield pa.RecordBatch.from_arrays(
             [*[pa.concat_arrays([row.column(name) for row in rows]) for name in ("block", "bucket")], *totals, pa.array(words, pa.int64())],
@@ -154,7 +161,7 @@ def rate(n_all: int, n_target: int, vocabulary: int):
 
     def scored(block: pa.RecordBatch, replies: list[pa.RecordBatch]) -> pa.RecordBatch:
         ids, sizes, targets = (only(block.column(name)) for name in ("ids", "sizes", "targets"))
-        grams = grams_of(sizes, only(block.column("known")), only(block.column("words")))
+        grams = grams_of(block)
 
         def own(at: np.ndarray) -> np.ndarray:
             """How often the document of each word has its n-gram."""
@@ -164,7 +171,7 @@ def rate(n_all: int, n_target: int, vocabulary: int):
         follows = np.flatnonzero(grams.pair >= 0)
         own_word, own_pair, gain = own(grams.word), own(grams.pair), np.zeros(len(grams.word))
         for name, total, part, sign in (("n_target", n_target, targets.astype(np.int64), 1), ("n_all", n_all, np.ones(len(ids), np.int64), -1)):
-            counts, inside = np.concatenate([only(row.column(name)) for row in replies]), part[grams.document]
+            counts, inside = np.concatenate([from_planes(row.column(name), np.int64) for row in replies]), part[grams.document]
             word = counts[grams.word] - own_word * inside
             chance = (word + UNSEEN) / ((total - (sizes * part)[grams.document]) + UNSEEN * vocabulary)
             pair, before = counts[grams.pair[follows]] - (own_pair * inside)[follows], word[follows - 1]
@@ -194,7 +201,7 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts = ids.select("doc_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words"), "target")
     packed = texts.mapInArrow(pack, BLOCKS.partition(", ")[2]).withColumn("block", F.monotonically_increasing_id())
     blocks = saved(packed, "blocks")
-    words = F.size("words").cast("long")
+    words = F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size)
     in_target = F.aggregate(F.arrays_zip("sizes", "targets"), F.lit(0).cast("long"), lambda n, d: n + F.when(d.targets, d.sizes).otherwise(0))
     n_all, n_target = blocks.agg(F.coalesce(F.sum(words), F.lit(0)), F.coalesce(F.sum(in_target), F.lit(0))).first()
     buckets = math.ceil((2 * n_all + 1) / BUCKET)
