@@ -28,6 +28,8 @@ from llm.overlap import mix, word_hashes
 UNSEEN, PAIRS = 0.5, 0.25
 #: Words that fill a block, and n-grams of all blocks that are counted together.
 BLOCK, BUCKET = 1_000_000, 2_000_000
+#: So many target ids, some 100 MB, are sent to every executor at most; more are joined by a shuffle.
+FEW_TARGETS = 4_000_000
 BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, known array<long>, words binary"
 SENT = "bucket int, block long, grams binary, n_all binary, n_target binary"
 REPLIES = "block long, bucket int, n_all binary, n_target binary, vocabulary long"
@@ -184,8 +186,13 @@ def rate(n_all: int, n_target: int, vocabulary: int):
 
 
 def marked(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """``docs`` with a column target: whether their doc_id is in ``target_ids`` (doc_id)."""
+    """``docs`` with a column target: whether their doc_id is in ``target_ids`` (doc_id).
+
+    Up to ``FEW_TARGETS`` ids go to the documents; with more of them, ids and documents are shuffled.
+    """
     wanted = saved(target_ids.select(F.col("doc_id").alias("_id")).distinct(), "targets")
+    if wanted.count() <= FEW_TARGETS:
+        wanted = F.broadcast(wanted)
     return docs.join(wanted, F.col("doc_id") == F.col("_id"), "left") \
         .withColumn("target", F.col("_id").isNotNull()).drop("_id")
 

@@ -27,8 +27,9 @@ def plain_scores(docs, targets):
     return [(doc, len(words), (sum(loss(i, False)) - sum(loss(i, True))) / max(len(words), 1)) for i, (doc, words, _) in enumerate(texts)]
 
 
-@pytest.mark.parametrize("bucket", [4_000_000, 5_000])
-def test_scores_match_a_plain_version(spark, monkeypatch, bucket):
+@pytest.mark.parametrize("bucket,few", [(4_000_000, 4_000_000), (5_000, 0)])
+def test_scores_match_a_plain_version(spark, monkeypatch, bucket, few):
+    monkeypatch.setattr(scoring, "FEW_TARGETS", few)
     monkeypatch.setattr(scoring, "BUCKET", bucket)
     rnd = random.Random(2)
     docs = [(i, " ".join(rnd.choices("a b c d the The é 漢".split(), k=rnd.randint(0, 12)))) for i in range(40)]
