@@ -28,7 +28,7 @@ from llm.overlap import mix, word_hashes
 UNSEEN, PAIRS = 0.5, 0.25
 #: Words that fill a block, and n-grams of all blocks that are counted together.
 BLOCK, BUCKET = 1_000_000, 2_000_000
-#: So many target ids, some 100 MB, are sent to every executor at most; more are joined by a shuffle.
+#: So many target ids, some 200 MB, are sent to every executor at most; more are joined by a shuffle.
 FEW_TARGETS = 4_000_000
 BLOCKS = "block long, ids array<long>, sizes array<int>, targets array<boolean>, known array<long>, words binary"
 SENT = "bucket int, block long, grams binary, n_all binary, n_target binary"
