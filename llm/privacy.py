@@ -45,8 +45,6 @@ NAMED = re.compile(r"(?<![a-z])(phone|telephone|tel|telefon|call|fax|mobile|cell
 #: Numbers that say when or where on a network, not whose.
 IMPERSONAL = re.compile(r"(?:19|20)[0-9]{2}([-/.])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,3}(?:\.[0-9]{1,3}){3}$")
 HAS_ANY = re.compile(r"[0-9@]")
-#: Documents drawn to learn from, in expectation.
-SAMPLE = 20_000
 PRECISION = 0.98
 
 
@@ -78,13 +76,13 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
-    """Format of the span and signs in the 24 characters before it."""
+    """Format of the span and signs in the 24 characters before it. Shares are rounded, so that spans alike are equal."""
     span, before, n = text[start:end], text[max(0, start - 24):start], end - start
     digits, upper = sum("0" <= c <= "9" for c in span), sum("A" <= c <= "Z" for c in span)
     lower = sum("a" <= c <= "z" for c in span)
     counts = [span.count(c) / n for c in set(span)] if n < 200 else [1.0]
-    return [float(KINDS.index(kind)), float(min(n, 200)), digits / n, upper / n, lower / n,
-            -sum(p * math.log2(p) for p in counts), float(digits), (n - digits - upper - lower) / n,
+    return [float(KINDS.index(kind)), float(min(n, 200)), round(digits / n, 2), round(upper / n, 2), round(lower / n, 2),
+            round(-sum(p * math.log2(p) for p in counts), 1), float(min(digits, 200)), round((n - digits - upper - lower) / n, 2),
             float(bool(CONTEXT.search(before))), float(bool(CONTACT.search(before))),
             float(before.rstrip(" \"'")[-1:] in ("=", ":")), float(text[end:end + 1].isalnum())]
 
@@ -155,17 +153,16 @@ def _nested(node):
     return split.featureIndex(), float(split.threshold()), _nested(node.leftChild()), _nested(node.rightChild())
 
 
-def learn(docs: DataFrame, sample: int = SAMPLE) -> Judge:
-    """Fit the trees on candidates of about ``sample`` documents, drawn by a hash of doc_id.
+def learn(docs: DataFrame) -> Judge:
+    """Fit the trees on the candidates of all documents, and set the thresholds on those held back.
 
-    Without certain candidates of both sorts, only strict spans and named numbers will be found.
+    Candidates with equal features count as one row with their number as its weight, so what the trees take in
+    grows with the different candidates, not with the documents. Without certain candidates of both sorts, only
+    strict spans and named numbers will be found.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
-    docs = docs.select("doc_id", "text").where("text is not null")
-    share = min(1.0, sample / max(docs.count(), 1))
-
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(kind, features(text, kind, start, end), label, crc32(text.encode("utf-8", "replace")) % 4 == 0)
@@ -173,22 +170,23 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Judge:
                      if (label := certain(text, kind, start, end)) is not None]
             yield pd.DataFrame(found, columns=["kind", "features", "label", "held"])
 
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))) \
-        .where(F.col("text").rlike("[0-9@]"))
-    known = saved(drawn.mapInPandas(rows, "kind string, features array<double>, label double, held boolean"), "candidates")
-    train = known.where("not held").select("label", array_to_vector("features").alias("features"))
+    alike = ["kind", "features", "label", "held"]
+    found = docs.select("text").where(F.col("text").rlike("[0-9@]")) \
+        .mapInPandas(rows, "kind string, features array<double>, label double, held boolean")
+    known = saved(found.groupBy(*alike).agg(F.count("*").cast("double").alias("n")).sortWithinPartitions(*alike), "candidates")
+    train = known.where("not held").select("label", array_to_vector("features").alias("features"), "n")
     if train.select("label").distinct().count() < 2:
         return Judge([], [])
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(train.coalesce(4))
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, weightCol="n").fit(train.coalesce(4))
     judge = Judge([_nested(tree._call_java("rootNode")) for tree in model.trees], list(model.treeWeights))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"kind": batch["kind"], "label": batch["label"],
+            yield pd.DataFrame({"kind": batch["kind"], "right": batch["label"] * batch["n"], "n": batch["n"],
                                 "cell": [math.floor(100 * judge.chance(row)) for row in batch["features"]]})
 
-    cells = known.where("held").mapInPandas(scored, "kind string, label double, cell int") \
-        .groupBy("kind", "cell").agg(F.sum("label").alias("right"), F.count("*").alias("n")).toPandas()
+    cells = known.where("held").mapInPandas(scored, "kind string, right double, n double, cell int") \
+        .groupBy("kind", "cell").agg(F.sum("right").alias("right"), F.sum("n").alias("n")).toPandas()
     for kind, own in cells.groupby("kind"):
         own = own.sort_values("cell", ascending=False)
         good = own[(own["right"].cumsum() / own["n"].cumsum() >= PRECISION) & (own["cell"] >= 50)]

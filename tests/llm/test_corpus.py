@@ -284,6 +284,13 @@ def test_numbers_without_a_plus_sign_are_redacted(spark):
     assert [clean[300 + i] for i in range(4)] == ["we met at <NUMBER> then", "ssn: <NUMBER>", "Account no. <NUMBER>", new[3]]
 
 
+def test_personal_data_is_learned_from_every_document(spark):
+    # Numbers and a password made up for this test; only one document of many has what is surely personal.
+    text = F.when(F.col("id") == 7, "password=Zk81mQ0x77Lp42Vw9").otherwise("1234567")
+    judge = privacy.learn(spark.range(100_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert judge.trees
+
+
 def test_pipeline_runs(spark, docs, tmp_path):
     folder = os.path.join(str(tmp_path), "tables")
     docs.write.parquet(f"{folder}/documents.parquet")
