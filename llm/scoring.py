@@ -210,13 +210,14 @@ def score(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     blocks = saved(packed, "blocks")
     words = F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size)
     in_target = F.aggregate(F.arrays_zip("sizes", "targets"), F.lit(0).cast("long"), lambda n, d: n + F.when(d.targets, d.sizes).otherwise(0))
-    n_all, n_target = blocks.agg(F.coalesce(F.sum(words), F.lit(0)), F.coalesce(F.sum(in_target), F.lit(0))).first()
+    n_all, n_target, n_blocks = blocks.agg(F.coalesce(F.sum(words), F.lit(0)), F.coalesce(F.sum(in_target), F.lit(0)), F.count("*")).first()
     buckets = math.ceil((2 * n_all + 1) / BUCKET)
-    sent = blocks.mapInArrow(send(buckets), SENT).repartition("bucket").sortWithinPartitions("bucket")
+    # With a number of partitions given, Spark doesn't join small ones: a task holds its rows, which are large, in one batch.
+    sent = blocks.mapInArrow(send(buckets), SENT).repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
     replies = saved(sent.mapInArrow(count, REPLIES), "counts")
     vocabulary = replies.agg(F.sum("vocabulary")).first()[0] or 0
     together = blocks.unionByName(replies.drop("vocabulary"), allowMissingColumns=True) \
-        .repartition("block").sortWithinPartitions("block", F.col("bucket").asc_nulls_first())
+        .repartition(max(n_blocks, 1), "block").sortWithinPartitions("block", F.col("bucket").asc_nulls_first())
     return together.mapInArrow(rate(n_all, n_target, vocabulary), "doc_id long, n_tokens long, score double")
 
 
