@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import cache
 from hashlib import sha256
 
 import pytest
 
-from llm.common import digests, numbered
-from llm.prefixes import BLOCK, prefix_tree
+from llm.common import WORD, digests, numbered
+from llm.prefixes import BLOCK, digested, prefix_tree
 from llm.repair import repair
 from pyspark.sql import functions as F
 
@@ -138,6 +139,25 @@ def test_prefix_tree_of_nothing_and_of_empty_conversations(spark):
     assert [tuple(r) for r in row] == [(3, 0, None, 2, 0, 1, 0)]
 
 
+def test_prefix_tree_moves_no_texts(spark, tmp_path, monkeypatch):
+    folders = iter(range(1000))
+    monkeypatch.setattr("llm.common.work_dir", lambda _, name: str(tmp_path / f"{name}-{next(folders)}"))
+    # Invented turns of random digits, which don't compress to a tenth of their size.
+    rnd = random.Random(3)
+    rows = [(c, t, "user", f"{rnd.getrandbits(300_000):x}") for c in range(10) for t in range(4)]
+    assert prefix_tree(spark.createDataFrame(rows, TURNS)).nodes.count() == 41
+    kept = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < kept < sum(len(text) for *_, text in rows) / 10
+
+
+def test_words_of_digested_turns(spark):
+    # Invented texts with blanks and characters that only look like blanks.
+    texts = ["", " ", "a", " a", "a ", "\ta\x0bb\x0c\rc\n", "é\xa0ü x", "\x1c \x85 \u2003", "  a  b  ", "b\x08\x0e", None]
+    rows = [(c, turn, None, text) for c, text in enumerate(texts) for turn in (None, 1, 1)[c % 2:]]
+    got = {(r.conv_id, r.turn, r.words, r.text) for r in digested(spark.createDataFrame(rows, TURNS)).collect()}
+    assert got == {(c, turn, len(re.findall(WORD, text or "")), text or "" if turn else None) for c, turn, _, text in rows}
+
+
 def test_rows_of_a_large_key_are_numbered_over_many_tasks(spark):
     rows = spark.range(2000).select(F.when(F.col("id") < 1500, 5).otherwise(F.col("id") % 40).alias("k"), (-F.col("id")).alias("v"))
     got = {}
