@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import assert_same_bag, write_tables
+from tidal.operators.reconcile import with_sessions
 from tidal.plans import payments
 from tidal.schemas import TABLES
 from tidal.streaming import jobs
+from tidal.streaming.batches import BatchTable, HistoryTable
 
 HOUR = 3_600_000
 # Made-up payments (pay_id, order_id, source, ts_ms): some arrive 10 hours late, two sessions are joined by a late row,
@@ -30,3 +34,29 @@ def test_late_rows_replace_earlier_outcomes(spark, tmp_path, cuts, gateway):
     folder = write_tables(spark, tmp_path, {"app_payments": APP, "gateway_payments": gateway})
     assert_same_bag(jobs.read_outcomes(spark, f"{tmp_path}/out").collect(),
                     payments.payment_reconcile_stateful(spark, folder).collect())
+
+
+def test_only_earlier_payments_are_written_without_an_outcome(spark, tmp_path):
+    sources = [f"{tmp_path}/app", f"{tmp_path}/gateway"]
+    # Made-up payments: the second batch joins order a's payment 1, repeats payment 2 and leaves order c alone.
+    for app, gateway in (([(1, "a", "app", 0), (2, "b", "app", 0), (3, "c", "app", 0)], []),
+                         ([(2, "b", "app", 0)], [(11, "a", "third-party", 4000)])):
+        spark.createDataFrame(app, TABLES["app_payments"]).write.mode("append").parquet(sources[0])
+        spark.createDataFrame(gateway, TABLES["gateway_payments"]).write.mode("append").parquet(sources[1])
+        jobs.payment_reconcile_stream(spark, *sources, f"{tmp_path}/ckpt", f"{tmp_path}/out")
+    written = BatchTable(f"{tmp_path}/out").read(spark, jobs.PAYMENT_OUTCOMES).select("batch", "payment_side", "payment_id", "status")
+    assert sorted(map(tuple, written.collect()), key=str) == [
+        (0, "app", 1, "missing_third_party"), (0, "app", 2, "missing_third_party"), (0, "app", 3, "missing_third_party"),
+        (1, "app", 1, "matched"), (1, "app", 1, None)]
+
+
+def test_sessions_read_their_rows_once(spark, tmp_path):
+    history = HistoryTable(str(tmp_path), "k string, ms bigint, day bigint", "day")
+    history.write(spark.createDataFrame([("a", 0, -1), ("a", 4000, 0), ("a", 9001, 0), ("b", 0, 2), (None, 0, 2), ("b", None, 2)],
+                                        history.schema), 0)
+    assert history.values_of(spark, 0) == {-1, 0, 2}
+    rows = history.of(spark, 0).groupBy(F.col("k").alias("order_id"), F.col("ms").alias("ts_ms")).agg(F.bool_and(F.expr("ms = 4000")).alias("new"))
+    found = with_sessions(rows, 5000, having=F.col("new"))
+    assert sorted(map(tuple, found.collect())) == [("a", 0, False, 0), ("a", 4000, True, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,6 +142,11 @@ class HistoryTable:
         """The rows of one batch."""
         return self._read(spark, [(1, batch_id)])
 
+    def values_of(self, spark: SparkSession, batch_id: int) -> set[int]:
+        """The values of the column ``by``, if it holds integers, in one batch; taken from folder names, without reading rows."""
+        folders = (re.search(rf"/{self.by}=(-?\d+)/", file) for file in self.of(spark, batch_id).inputFiles())
+        return {int(folder[1]) for folder in folders if folder}
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, after joining folders of earlier ones."""
         size = self.every
