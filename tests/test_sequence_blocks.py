@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidal.operators.sequence import block_of, dense_index, plan_blocks, running_count
+from tidal.plans import clicks
 
 SPREADS = {
     "outlier": [*range(20_000), 1 << 61],
@@ -33,3 +34,16 @@ def test_running_values_with_an_outlier(spark):
     assert [r.idx for r in dense_index(df, "v").orderBy("v").collect()] == list(range(len(values)))
     last = running_count(df, ["k"], ["v"], "n").groupBy("k").agg(F.max("n").alias("n"))
     assert {r.k: r.n for r in last.collect()} == {k: sum(v % 3 == k for v in values) for k in range(3)}
+
+
+def test_running_leader_reads_its_clicks_once(spark, sf0001):
+    led = clicks.top_user_running(spark, sf0001)
+    plan = led._jdf.queryExecution().executedPlan()
+    led._jdf.queryExecution().toRdd().count()
+    assert plan.toString().split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_running_count_leaves_out_rows_without_key_or_order(spark):
+    rows = [("a", 1), (None, 2), ("a", 3), ("a", 3), ("b", None), ("b", 4)]
+    counted = running_count(spark.createDataFrame(rows, "k string, v bigint"), ["k"], ["v"], "n", distinct_order=True)
+    assert sorted(map(tuple, counted.collect())) == [("a", 1, 1), ("a", 3, 2), ("b", 4, 1)]

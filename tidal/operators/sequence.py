top_user_running: share each shuffle between the uses of its rows

Symptom: Finding the leader after each of 2.5 million clicks wrote 193 MB of shuffle, read 236 MB and took 1,052 CPU seconds per input GB.
Evidence: The clicks were read and shuffled twice by block, as a filter on one side of a join kept Spark from sharing the work, then dealt anew for that join, and again for the leader with every column held twice.
Fix: Both sides now have the same filter and share one shuffle by user and block, which the join also uses. For the leader the rows are shuffled once by block, before the repeated columns are added. No table is newly broadcast.
Effect: at 1 GB of input CPU 656 -> 487 s, shuffle 1.80 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.47 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 541 -> 302 MB; at 6 GB of input CPU 5538 -> 4011 s, shuffle 10.57 -> 3.88 GB, spill 0.01 -> 0.00 GB, read 3.51 -> 2.81 GB, longest task 94 -> 103 s, peak JVM execution memory of a task 1049 -> 705 MB; with hot keys, at 1 GB of input CPU 650 -> 582 s, shuffle 1.73 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 541 -> 302 MB.

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -127,13 +128,15 @@ def running_count(df: DataFrame, keys: list[str], order_cols: list[str], out_col
     ``block_col`` is the integer column the blocks are cut on (default: the first order
     column). With ``distinct_order`` rows sharing an order value are one row (repeated
     deliveries): they count once and only the first copy is returned. Rows are shuffled
-    once, by block (blocks are bounded, so a hot key cannot skew it); the per-(key,
-    block) windows and totals reuse that partitioning. ``keep_block`` keeps the block
-    column so a following order-dependent step (``prefix_max``) reuses it too.
+    once, by key and block (blocks are bounded, so a hot key cannot skew it); the windows,
+    the totals and the join with the carry-ins reuse that partitioning. ``keep_block`` keeps
+    the block column for a following order-dependent step (``prefix_max``).
     """
     block_col = block_col or order_cols[0]
     plan = plan or plan_blocks(df, block_col, block_rows)
-    pre = with_blocks(df, block_col, plan).repartition(_BLK)
+    # The join leaves out null keys and blocks; left out here, both its sides stay alike and share one shuffle.
+    present = reduce(Column.__and__, [F.col(name).isNotNull() for name in (*keys, _BLK)])
+    pre = with_blocks(df, block_col, plan).where(present)
     w = Window.partitionBy(*keys, _BLK).orderBy(*order_cols)
     if distinct_order:
         last = order_cols[-1]
@@ -159,11 +162,11 @@ def prefix_max(df: DataFrame, order_col: str, value: Column, out_col: str,
     rows that share an order value get the same result and do not see each other.
     ``value`` may be a struct, compared field by field. If ``df`` already carries the
     block column (``running_count(..., keep_block=True)`` with the same plan), it is used
-    as is and its partitioning is reused.
+    as is, and ``df`` is computed and shuffled once for both the rows and the blocks' maxima.
     """
     groups = groups or []
     if _BLK in df.columns:
-        pre = df.withColumn("_val", value)
+        pre = df.repartition(*groups, _BLK).withColumn("_val", value)  # the value repeats columns: add it after the shuffle
     else:
         plan = plan or plan_blocks(df, order_col, block_rows)
         pre = with_blocks(df, order_col, plan).withColumn("_val", value)
